@@ -11,6 +11,11 @@ that task would sort a large share of the whole index alone.  Instead:
    bounded by one range partition;
 3. add, per slice, the number of rows of the same key in earlier partitions.
 
+Range bounds come from a random sample, so two executions of the same
+range shuffle may cut the rows differently.  The numbered rows are therefore
+checkpointed (to the shared checkpoint folder) before the slice sizes are
+counted, so both uses see one and the same cut, also after a lost executor.
+
 Only keys that span several partitions need an offset, and each partition
 has at most two such keys (its first and its last), so the offset table holds
 at most ``2 * partitions`` rows and is broadcast by construction.
@@ -23,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termdex.sources.storage import materialize
+
 _PART = "__rank_part"
 _LOCAL = "__rank_local"
 _ROWS = "__rank_rows"
@@ -56,9 +63,9 @@ def ordinal_rank(
         _PART, F.spark_partition_id()
     )
     local_window = Window.partitionBy(_PART, *keys).orderBy(*order)
-    numbered = ranged.withColumn(_LOCAL, F.row_number().over(local_window))
+    numbered = materialize(ranged.withColumn(_LOCAL, F.row_number().over(local_window)))
 
-    slices = ranged.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias(_ROWS))
+    slices = numbered.groupBy(_PART, *keys).agg(F.max(_LOCAL).alias(_ROWS))
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
     spanning = slices.withColumn(_PARTS, F.count(F.lit(1)).over(by_key)).where(
         F.col(_PARTS) > 1

@@ -36,6 +36,19 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it.
+
+    Cuts the lineage: later uses read the written rows instead of
+    recomputing them, so nondeterministic steps (sampled range bounds,
+    partition ids) are fixed once, also when an executor is lost.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(storage_root(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder path under the storage root for one run of ``job``."""
     return f"{storage_root(spark)}/termdex-runs/{job}-{uuid.uuid4().hex[:12]}"
