@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 ENTRY_SEPARATOR = ", "
 # One entry of an index line: a name (anything, up to the last '=') and a digit count.
 ENTRY_PATTERN = r"(?s)^(.*)=([0-9]+)\z"
-# A document name that would corrupt a text line: the entry separator or a line end.
-UNSAFE_NAME_PATTERN = r", |[\r\n]"
 
 
 def entry_text(name: Column, count: Column) -> Column:
@@ -45,8 +43,9 @@ def doc_list_line(term: Column, docs: Column) -> Column:
 def checked_name(doc: Column) -> Column:
     """The document name as text; fails the job on a name no text layout can hold."""
     name = doc.cast("string")
+    unsafe = name.contains(ENTRY_SEPARATOR) | name.contains("\n") | name.contains("\r")
     return F.when(
-        name.rlike(UNSAFE_NAME_PATTERN),
+        unsafe,
         F.raise_error(F.concat(F.lit("document name cannot be written as text: "), name)),
     ).otherwise(name)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from termdex.operators.index import merge_builds
 from termdex.operators.search import search, search_doc_lists, search_per_term
+from termdex.plans.common import spread
 from termdex.sources import tables
 from termdex.sources.results import result_lines
 from termdex.sources.storage import run_folder, save_table, save_text
@@ -42,7 +43,7 @@ LOCATION = ["index_name", "shard", "line_no"]
 def parsed_lines(spark: SparkSession, tables_dir: str, build: str | None = None,
                  prefix: str | None = None) -> DataFrame:
     """Index lines (optionally of one build, or builds with a name prefix), parsed."""
-    lines = tables.index_lines(spark, tables_dir)
+    lines = spread(tables.index_lines(spark, tables_dir))
     if build is not None:
         lines = lines.where(F.col("index_name") == build)
     if prefix is not None:
