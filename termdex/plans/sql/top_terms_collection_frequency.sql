@@ -1,0 +1,9 @@
+-- The 100 most frequent terms with their total counts, as doubles.
+WITH occurrences AS (
+  SELECT unnest(regexp_extract_all(regexp_replace(lower(text), '[^a-z \r\n]', '', 'g'), '[a-z]+')) AS term
+  FROM documents
+)
+SELECT term, cf_estimate FROM (
+  SELECT term, count(*)::DOUBLE AS cf_estimate FROM occurrences GROUP BY term
+  ORDER BY cf_estimate DESC, term COLLATE "C" LIMIT 100
+)
