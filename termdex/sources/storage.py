@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,7 +47,11 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(storage_root(spark) + "/checkpoints")
-    return df.checkpoint(eager=True)
+    # Kept while the checkpoint is written, so the rows are computed once, not twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
