@@ -8,6 +8,8 @@ write under a fresh folder below the session's storage root
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from termdex.operators.index import (
     flatten_index,
     nest_postings,
     rank_postings,
+    shard_index,
     sort_postings,
 )
 from termdex.operators.search import (
+    keyword_bag,
     lookup,
     rank_documents,
     score_documents,
@@ -37,7 +41,14 @@ from termdex.operators.tokenize import normalize, tokenize
 from termdex.plans.common import spread
 from termdex.sources import tables
 from termdex.sources.results import result_lines
-from termdex.sources.storage import load_postings, load_text, run_folder, save_postings, save_text
+from termdex.sources.storage import (
+    load_postings,
+    load_text,
+    run_folder,
+    save_postings,
+    save_table,
+    save_text,
+)
 from termdex.sources.text_index import export_index, import_index
 
 # The standing example query of the engine's documentation and reports.
@@ -101,9 +112,6 @@ def save_and_load_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_documents_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the index in 8 term-range shards; report per term its postings and shard count."""
-    from termdex.operators.index import shard_index
-    from termdex.sources.storage import save_table
-
     target = run_folder(spark, "sharded-index")
     save_table(shard_index(postings(spark, tables_dir), INDEX_SHARDS), target)
     stored = load_postings(spark, target).withColumn("shard_file", F.col("_metadata.file_path"))
@@ -136,9 +144,6 @@ def weighted_document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc, score, position)``: the best 100 documents for the example query."""
-    from termdex.operators.search import keyword_bag
-    from collections import Counter
-
     weights = Counter(keyword_bag(EXAMPLE_QUERY))
     index = postings(spark, tables_dir)
     hits = lookup(index, EXAMPLE_QUERY)
