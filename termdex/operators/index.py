@@ -33,19 +33,29 @@ def build_postings(corpus: DataFrame, doc: str = "doc", text: str = "text") -> D
     return term_frequencies(tokenize(corpus, doc=doc, text=text))
 
 
-def nest_postings(postings: DataFrame) -> DataFrame:
+def nest_postings(postings: DataFrame, block_size: int | None = None) -> DataFrame:
     """One row per term: ``postings`` = array of ``(doc, tf)``, tf descending then doc.
 
     The list of a term lives in one row, so its size is bounded by executor
-    memory; flat postings have no such limit.
+    memory; flat postings have no such limit.  With ``block_size`` the list
+    is cut into ranked blocks instead, ``(term, block, postings)`` with block
+    0, 1, ... holding at most ``block_size`` entries each, so no row grows
+    with the corpus; concatenating a term's blocks in order gives its list.
     """
-    ordered = F.sort_array(
-        F.collect_list(F.struct((-F.col("tf")).alias("k"), F.col("doc"), F.col("tf")))
-    )
-    return postings.groupBy("term").agg(
-        F.transform(ordered, lambda e: F.struct(e["doc"].alias("doc"), e["tf"].alias("tf")))
-        .alias("postings")
-    )
+    entry = F.struct((-F.col("tf")).alias("k"), F.col("doc"), F.col("tf"))
+    if block_size is None:
+        return postings.groupBy("term").agg(_ranked_list(entry).alias("postings"))
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
+    ranked = rank_postings(postings)
+    blocks = ranked.withColumn("block", ((F.col("rank") - 1) / F.lit(block_size)).cast("int"))
+    return blocks.groupBy("term", "block").agg(_ranked_list(entry).alias("postings"))
+
+
+def _ranked_list(entry: Column) -> Column:
+    """The group's ``(doc, tf)`` entries sorted by the leading ``k`` field (minus tf), then doc."""
+    ordered = F.sort_array(F.collect_list(entry))
+    return F.transform(ordered, lambda e: F.struct(e["doc"].alias("doc"), e["tf"].alias("tf")))
 
 
 def flatten_index(index: DataFrame) -> DataFrame:

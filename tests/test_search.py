@@ -103,3 +103,13 @@ def test_result_layouts(postings):
     assert per_term == ["love\t{file1=3, file2=1}"] * 2
     doc_list = result_lines(search_doc_lists(postings, "love"), "doc_list").first().line
     assert doc_list == "love\t -> file1,  file2,  "
+
+
+def test_blocked_nesting_concatenates_to_whole_lists(postings):
+    whole = {r.term: [(p.doc, p.tf) for p in r.postings] for r in nest_postings(postings).collect()}
+    blocks = nest_postings(postings, block_size=2).collect()
+    joined = {}
+    for r in sorted(blocks, key=lambda r: (r.term, r.block)):
+        assert len(r.postings) <= 2
+        joined.setdefault(r.term, []).extend((p.doc, p.tf) for p in r.postings)
+    assert joined == whole
