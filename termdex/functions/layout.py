@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ENTRY_SEPARATOR = ", "
-# One entry of an index line: a name (anything, up to the last '=') and a digit count.
-ENTRY_PATTERN = r"(?s)^(.*)=([0-9]+)\z"
+# The count of an entry: the text after its last '=', one or more digits.
+COUNT_PATTERN = r"^[0-9]+\z"
 
 
 def entry_text(name: Column, count: Column) -> Column:
@@ -59,26 +59,28 @@ def index_line_entries(line: Column) -> Column:
     """The entries of an index line as ``array<struct<doc: string, tf: bigint>>``.
 
     The value after the first TAB loses its first and last character (the
-    braces) and is split at ``", "``.  An entry that does not split at a last
-    ``=`` into a name and a digit count gets a null ``tf``.
+    braces) and is split at ``", "``; each entry splits at its last ``=``
+    with plain string functions.  An entry without ``=``, or whose count is
+    not one or more digits that fit a long, gets a null ``tf``.
     """
     tab = F.instr(line, "\t")
     value = line.substr(tab + 1, F.length(line))
     body = value.substr(F.lit(2), F.length(value) - 2)
-    return F.transform(
-        F.split(body, ENTRY_SEPARATOR),
-        lambda e: F.struct(
-            F.regexp_extract(e, ENTRY_PATTERN, 1).alias("doc"),
-            F.regexp_extract(e, ENTRY_PATTERN, 2).try_cast("bigint").alias("tf"),
-        ),
-    )
+
+    def entry(e: Column) -> Column:
+        count = F.substring_index(e, "=", -1)
+        name = e.substr(F.lit(1), F.length(e) - F.length(count) - 1)
+        valid = (F.instr(e, "=") > 0) & count.rlike(COUNT_PATTERN)
+        return F.struct(name.alias("doc"), F.when(valid, count.try_cast("bigint")).alias("tf"))
+
+    return F.transform(F.split(body, ENTRY_SEPARATOR), entry)
 
 
 def index_line_well_formed(line: Column, entries: Column) -> Column:
     """True when the line is ``term<TAB>{entry, ...}`` with every entry parsed.
 
     Malformed: no TAB, value not wrapped in braces (cut off, trailing CR),
-    empty braces, or any entry without a name and a digit count.
+    empty braces, or any entry without a name part and a digit count.
     """
     tab = F.instr(line, "\t")
     value = line.substr(tab + 1, F.length(line))

@@ -80,6 +80,13 @@ def test_index_line_parsing(spark):
     assert parsed.where("not well_formed").count() == 5
 
 
+def test_very_long_index_line_parses(spark):
+    # A made-up line with 20,000 entries, longer than any the tables promise.
+    line = "term\t{" + ", ".join(f"doc{i}.txt={i % 7 + 1}" for i in range(20000)) + "}"
+    parsed = parse_index_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert parsed.well_formed and len(parsed.entries) == 20000
+
+
 def test_read_corpus_files(spark, scratch):
     root = os.path.join(scratch, "c")
     os.makedirs(os.path.join(root, "a"))
