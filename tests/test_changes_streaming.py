@@ -84,7 +84,14 @@ def test_file_ingest_restart_counts_each_line_once(spark, scratch):
     job.run(os.path.join(landing, "*"), 1)
     _land(spark, second, FILE_SCHEMA, os.path.join(landing, "b1"))
     job.run(os.path.join(landing, "*"), 1)
-    assert rows(job.postings()) == [("one", "x.txt", 1), ("three", "x.txt", 1), ("two", "x.txt", 2)]
+    want = [("one", "x.txt", 1), ("three", "x.txt", 1), ("two", "x.txt", 2)]
+    assert rows(job.postings()) == want
+    assert job.compact() >= 0
+    assert rows(job.postings()) == want
+    third = [("/c/c/y.txt", 0, "one", day(3), day(3))]
+    _land(spark, third, FILE_SCHEMA, os.path.join(landing, "b2"))
+    job.run(os.path.join(landing, "*"), 1)
+    assert rows(job.postings()) == [("one", "x.txt", 1), ("one", "y.txt", 1)] + want[1:]
 
 
 def test_change_feed_stream_and_standing_search(spark, scratch):
