@@ -33,7 +33,7 @@ def term_array(text: Column) -> Column:
 
 
 def legacy_line_tokens(line: Column) -> Column:
-    """Tokens of one line as the original line-by-line indexer produced them.
+    """Tokens of one line as the legacy line-by-line indexer produced them.
 
     The line is cut at CR into pieces (a CR that ends the line adds no empty
     piece, as a CRLF line end is one line end).  Each piece is lower-cased and

@@ -27,7 +27,7 @@ def tokenize(corpus: DataFrame, doc: str = "doc", text: str = "text") -> DataFra
 
 
 def tokenize_keep_empty(lines: DataFrame, doc: str = "doc", line: str = "line") -> DataFrame:
-    """Occurrences as the original line-by-line indexer produced them, empty term included.
+    """Occurrences as the legacy line-by-line indexer produced them, empty term included.
 
     ``lines`` holds one row per line.  See
     :func:`termdex.functions.text.legacy_line_tokens` for how a line is cut.

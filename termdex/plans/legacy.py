@@ -1,9 +1,9 @@
-"""Parity mode: the text outputs of the original engine, defects included.
+"""Parity mode: the text outputs of the legacy line-oriented engine, defects included.
 
 Migrating a corpus means diffing new outputs against old runs.  The new
-engine fixes the old parser (names keep no stray leading space, a name may
+engine fixes the legacy parser (names keep no stray leading space, a name may
 hold ``=`` or ``,``, totals are never split), so its lines differ wherever
-the old engine went wrong.  This module reproduces what the old programs
+the legacy engine went wrong.  This module reproduces what the legacy programs
 printed, so that a diff against old runs is empty where nothing changed:
 
 * the index build: the line indexer with its empty term, one line per term;
@@ -13,10 +13,10 @@ printed, so that a diff against old runs is empty where nothing changed:
   n times (combined) or repeats its line (per-term, doc-list).  Keywords are
   split at single spaces, empty pieces kept (they match the empty term).
 
-Entries whose order the old engine left to hash-map iteration (equal counts,
+Entries whose order the legacy engine left to hash-map iteration (equal counts,
 and the whole index line) are written in name order instead; a diff should
 compare those lines as sets of entries.  A line whose counts do not parse
-as integers made the old job fail; such lines are reported with output
+as integers made the legacy job fail; such lines are reported with output
 ``unreadable``.
 """
 
@@ -35,7 +35,7 @@ from termdex.sources import tables
 
 
 def java_split_keywords(keywords: str) -> list[str]:
-    """Keywords as the old programs split them: at single spaces, trailing empty pieces dropped."""
+    """Keywords as the legacy programs split them: at single spaces, trailing empty pieces dropped."""
     pieces = keywords.split(" ")
     while pieces and pieces[-1] == "":
         pieces.pop()
@@ -43,9 +43,9 @@ def java_split_keywords(keywords: str) -> list[str]:
 
 
 def legacy_pairs(line: Column) -> Column:
-    """``array<struct<name, count>>`` as the old parser read an index line.
+    """``array<struct<name, count>>`` as the legacy parser read an index line.
 
-    ``count`` is null where the old parser would have failed on a non-integer.
+    ``count`` is null where the legacy parser would have failed on a non-integer.
     """
     tokens = F.split(line, "[\t{}]+")
     body = F.coalesce(F.try_element_at(tokens, F.lit(2)), F.lit(""))
@@ -85,7 +85,7 @@ def _occurrences(spark: SparkSession, keywords: list[str]) -> DataFrame:
 
 
 def legacy_combined(index_lines: DataFrame, keywords: str) -> DataFrame:
-    """The old combined search's output line, names with their stray spaces, totals per raw name."""
+    """The legacy combined search's output line, names with their stray spaces, totals per raw name."""
     spark = index_lines.sparkSession
     words = [k.lower() for k in java_split_keywords(keywords)]
     label = " ".join(words)
@@ -101,7 +101,7 @@ def legacy_combined(index_lines: DataFrame, keywords: str) -> DataFrame:
 
 
 def legacy_per_term(index_lines: DataFrame, keywords: str) -> DataFrame:
-    """The old per-term search's lines: a repeated name in a line keeps its last count."""
+    """The legacy per-term search's lines: a repeated name in a line keeps its last count."""
     spark = index_lines.sparkSession
     words = [k.lower() for k in java_split_keywords(keywords)]
     read = _legacy_read(index_lines).where("readable")
@@ -120,7 +120,7 @@ def legacy_per_term(index_lines: DataFrame, keywords: str) -> DataFrame:
 
 
 def legacy_doc_lists(index_lines: DataFrame, keywords: str) -> DataFrame:
-    """The old document-list search's lines, case-sensitive, each name followed by ``,  ``."""
+    """The legacy document-list search's lines, case-sensitive, each name followed by ``,  ``."""
     spark = index_lines.sparkSession
     words = java_split_keywords(keywords)
     read = _legacy_read(index_lines).where("readable")
@@ -137,7 +137,7 @@ def legacy_doc_lists(index_lines: DataFrame, keywords: str) -> DataFrame:
 
 
 def legacy_index_lines(lines: DataFrame) -> DataFrame:
-    """The old index build's lines over a line corpus ``(doc, line)``, empty term included."""
+    """The legacy index build's lines over a line corpus ``(doc, line)``, empty term included."""
     postings = term_frequencies(tokenize_keep_empty(lines, doc="doc", line="line"))
     entry = F.struct(F.col("doc"), entry_text(F.col("doc"), F.col("tf")).alias("e"))
     per_term = postings.groupBy("term").agg(F.sort_array(F.collect_list(entry)).alias("l"))
@@ -148,7 +148,7 @@ def legacy_index_lines(lines: DataFrame) -> DataFrame:
 
 
 def unreadable_lines(index_lines: DataFrame) -> DataFrame:
-    """Index lines the old searches could not read (a count that is not an integer)."""
+    """Index lines the legacy searches could not read (a count that is not an integer)."""
     read = _legacy_read(index_lines).where(~F.col("readable"))
     return read.select(F.lit("unreadable").alias("output"), F.col("word").alias("key"), "line")
 
