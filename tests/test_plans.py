@@ -49,3 +49,13 @@ def test_sum_of_counts_is_number_of_tokens(spark, data_dir):
     postings = documents.postings(spark, f"{data_dir}/sf0.001")
     assert postings.agg(F.sum("tf")).first()[0] == 77801
     assert postings.count() == 47218
+
+
+def test_first_page_is_cut_before_the_shuffle(spark, data_dir):
+    plan = _plan(requests.replay_top10(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in plan
+
+
+def test_top_lists_take_ordered_rows(spark, data_dir):
+    plan = _plan(documents.top_documents(spark, f"{data_dir}/sf0.001"))
+    assert "TakeOrderedAndProject" in plan
