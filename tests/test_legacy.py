@@ -65,3 +65,58 @@ def test_doc_lists_keep_stray_spaces_and_case(spark):
     df = spark.createDataFrame([(s,) for s in LINES], "line string")
     got = [r.line for r in legacy_doc_lists(df, "love Love").collect()]
     assert got == ["love\t -> file1,   file2,  "]
+
+
+def _python_legacy_tokens(line):
+    body = line[:-1] if line.endswith("\r") else line
+    out = []
+    for piece in body.split("\r"):
+        cleaned = re.sub("[^a-z ]", "", piece.lower())
+        if cleaned == "":
+            out.append("")
+        elif cleaned.strip(" ") == "":
+            continue
+        else:
+            out.extend(re.split(" +", cleaned.rstrip(" ")))
+    return out
+
+
+def test_parity_outputs_match_a_python_version_on_the_tables(spark, data_dir):
+    import duckdb
+
+    from termdex.plans.legacy import legacy_outputs
+    from termdex.plans.text_indexes import COMBINED_QUERY, LATEST_BUILD
+
+    tables_dir = f"{data_dir}/sf0.001"
+    got = legacy_outputs(spark, tables_dir)
+    con = duckdb.connect()
+    lines = [r[0] for r in con.execute(
+        f"SELECT line FROM '{tables_dir}/index_lines.parquet' WHERE index_name = '{LATEST_BUILD}'").fetchall()]
+    words = [k.lower() for k in COMBINED_QUERY.split(" ")]
+    totals = defaultdict(int)
+    for line in lines:
+        word, pairs = java_pairs(line)
+        if pairs is None:
+            continue
+        for w in words:
+            if w == word:
+                for name, count in pairs:
+                    totals[name] += count
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
+    want = " ".join(words) + "\t{" + ", ".join(f"{k}={v}" for k, v in ranked) + "}"
+    assert [r.line for r in got.where("output = 'combined'").collect()] == [want]
+
+    files = con.execute(
+        f"SELECT DISTINCT path, line_offset, line FROM '{tables_dir}/file_lines.parquet'").fetchall()
+    counts = defaultdict(lambda: defaultdict(int))
+    for path, _, line in files:
+        doc = path.rsplit("/", 1)[-1]
+        if doc.startswith(("_", ".")):
+            continue
+        for term in _python_legacy_tokens(line):
+            counts[term][doc] += 1
+    index = {r.key: r.line for r in got.where("output = 'index'").collect()}
+    assert set(index) == set(counts)
+    for term, docs in counts.items():
+        entries = index[term].split("\t", 1)[1][1:-1].split(", ")
+        assert sorted(entries) == sorted(f"{d}={n}" for d, n in docs.items())
