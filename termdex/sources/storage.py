@@ -32,8 +32,12 @@ def storage_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
     root = tempfile.mkdtemp(prefix="termdex-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set(CHECKPOINT_SETTING, root)
+    except Exception:
+        # Core settings may be read-only at runtime; the context's folder is then the root.
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     return root
 
 
