@@ -150,3 +150,37 @@ def per_term_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def doc_list_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole document-list search job on the latest build, case-sensitive."""
     return _search_job(spark, tables_dir, "doc-list-job", DOC_LIST_QUERY, "doc_list")
+
+
+def build_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each build changed against the previous build of the same corpus.
+
+    Builds are named ``<corpus>-vK``; build K is compared with build K-1.
+    One row per ``(index_name, term, doc)`` that was added, removed or got
+    another count: ``change`` is ``added``, ``removed`` or ``changed`` with the
+    previous and new counts (null where absent).  A full outer join on
+    ``(corpus, K, term, doc)`` of each build with its predecessor shifted by
+    one, so the work is one shuffle of the postings of both builds.
+    """
+    postings = _tagged_builds(spark, tables_dir).drop("built_at")
+    name = F.col("index_name")
+    tagged = postings.select(
+        F.regexp_extract(name, r"^(.*)-v[0-9]+$", 1).alias("corpus"),
+        F.regexp_extract(name, r"-v([0-9]+)$", 1).cast("int").alias("k"),
+        "term", "doc", "tf",
+    ).where(F.col("k").isNotNull() & (F.col("corpus") != ""))
+    builds = tagged.select("corpus", "k").distinct()
+    later = builds.alias("b").join(builds.alias("a"),
+                                   (F.col("a.corpus") == F.col("b.corpus")) & (F.col("a.k") == F.col("b.k") - 1))
+    pairs = later.select(F.col("b.corpus").alias("corpus"), F.col("b.k").alias("k"))
+    new = tagged.join(F.broadcast(pairs), ["corpus", "k"]).withColumnRenamed("tf", "new_tf")
+    old = tagged.withColumn("k", F.col("k") + 1).join(F.broadcast(pairs), ["corpus", "k"]) \
+        .withColumnRenamed("tf", "old_tf")
+    both = new.join(old, ["corpus", "k", "term", "doc"], "full_outer")
+    change = (F.when(F.col("old_tf").isNull(), F.lit("added"))
+              .when(F.col("new_tf").isNull(), F.lit("removed"))
+              .when(F.col("old_tf") != F.col("new_tf"), F.lit("changed")))
+    return both.select(
+        F.concat(F.col("corpus"), F.lit("-v"), F.col("k").cast("string")).alias("index_name"),
+        "term", "doc", change.alias("change"), "old_tf", "new_tf",
+    ).where(F.col("change").isNotNull())
