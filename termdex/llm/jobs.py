@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termdex.llm import byte_pairs, shingle_join, token_store
+from termdex.llm import byte_pairs, license_scan, quality_rules, shingle_join, token_store
 from termdex.sources.storage import run_folder
 from termdex.sources.tables import table_path
 
@@ -42,3 +42,17 @@ def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether weighted quality rules keep it."""
+    rated = quality_rules.rate_quality(_documents(spark, tables_dir), carry=["doc_id"])
+    return rated.select(
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "quality",
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents state, with the places of their sentences."""
+    return license_scan.scan_licenses(_documents(spark, tables_dir))
