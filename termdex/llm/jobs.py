@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termdex.llm import byte_pairs, license_scan, quality_rules, shingle_join, token_store
+from termdex.llm import byte_pairs, grade_model, license_scan, quality_rules, shingle_join, token_store
 from termdex.sources.storage import run_folder
 from termdex.sources.tables import table_path
 
@@ -56,3 +56,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that documents state, with the places of their sentences."""
     return license_scan.scan_licenses(_documents(spark, tables_dir))
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it most likely has the top one."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels"))
+    model = grade_model.fit_on_ratings(docs, grade_model.safety_grades(labels))
+    graded = grade_model.grade_documents(docs, model, carry=["doc_id"])
+    return graded.select(
+        "document.doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept")
+    )
