@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termdex.llm import byte_pairs, grade_model, license_scan, quality_rules, shingle_join, token_store
+from termdex.llm import (
+    benchmark_overlap,
+    byte_pairs,
+    grade_model,
+    license_scan,
+    page_text,
+    piece_counts,
+    quality_rules,
+    shingle_join,
+    token_store,
+)
 from termdex.sources.storage import run_folder
 from termdex.sources.tables import table_path
 
@@ -66,3 +76,21 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graded.select(
         "document.doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept")
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, whole or in pieces."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return benchmark_overlap.find_overlaps(_documents(spark, tables_dir), benchmark)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and tokens of every document under the pieces of a public vocabulary."""
+    pieces = piece_counts.read_pieces(_tokenizer_file("piece_bpe_32k.model"))
+    return piece_counts.count_tokens(_documents(spark, tables_dir), pieces)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages"))
+    return page_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
