@@ -14,6 +14,7 @@ from termdex.llm import (
     license_scan,
     page_text,
     piece_counts,
+    pitman_yor,
     quality_rules,
     shingle_join,
     token_store,
@@ -94,3 +95,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, with its length in characters."""
     pages = spark.read.parquet(table_path(tables_dir, "pages"))
     return page_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of every document under a language model that learns from six sevenths of them."""
+    held_out = F.expr("crc32(coalesce(cast(doc_id AS string), '')) % 7 = 2")
+    return pitman_yor.score_texts(_documents(spark, tables_dir), held_out)

@@ -1,6 +1,6 @@
 """Exact similarity join of documents on their word shingles.
 
-Two documents link when the Jaccard similarity of their sets of 3-word
+Two documents link when the Jaccard similarity of their sets of word
 shingles reaches a threshold.  Comparing all pairs is out of the question, so
 candidates come from a partition of the shingle universe:
 
@@ -116,13 +116,13 @@ def index_keys(offsets: np.ndarray, shingles: np.ndarray, percent: int) -> tuple
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _member_rows(id_column: str, text_column: str):
+def _member_rows(words: int, id_column: str, text_column: str):
     """Set id and set size of every document."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, text_column):
-                offsets, shingles = shingle_sets(part.column(text_column))
+                offsets, shingles = shingle_sets(part.column(text_column), words)
                 sizes = np.diff(offsets)
                 yield pa.record_batch({
                     "id": part.column(id_column),
@@ -133,7 +133,7 @@ def _member_rows(id_column: str, text_column: str):
     return run
 
 
-def _index_rows(percent: int, text_column: str):
+def _index_rows(percent: int, words: int, text_column: str):
     """Index entries ``(key, digest)``; sets that share a key here are linked to one of them at once.
 
     Such a candidate pair travels as ``(any key, digest, other)``, so a key
@@ -144,7 +144,7 @@ def _index_rows(percent: int, text_column: str):
     def run(batches):
         for batch in batches:
             for part in slices(batch, text_column):
-                offsets, shingles = shingle_sets(part.column(text_column))
+                offsets, shingles = shingle_sets(part.column(text_column), words)
                 digests, one = np.unique(set_digests(offsets, shingles), return_index=True)
                 sizes, order = np.diff(offsets), np.zeros(len(offsets) - 1, np.int64) - 1
                 order[one] = np.arange(len(one))
@@ -187,13 +187,13 @@ def _candidate_rows(batches):
         yield pa.record_batch({"a": digest[paired], "b": least[paired]})
 
 
-def _set_rows(text_column: str):
+def _set_rows(words: int, text_column: str):
     """The shingle set of each candidate; a repeated id's other texts are left out."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, text_column):
-                offsets, shingles = shingle_sets(part.column(text_column))
+                offsets, shingles = shingle_sets(part.column(text_column), words)
                 own = set_digests(offsets, shingles) == part.column("digest").to_numpy()
                 sets = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.record_batch({
@@ -206,8 +206,10 @@ def _set_rows(text_column: str):
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Intersection sizes of all pairs of ``sets``."""
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    values, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    # What a single set holds is in no intersection.
+    values, row, column = values[held > 1], row[held[column] > 1], (np.cumsum(held > 1) - 1)[column[held[column] > 1]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((len(sets), len(sets)))
@@ -216,6 +218,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(sets), COLUMNS), np.float32)
         held[row[a:b], column[a:b] - start] = 1
         common += held @ held.T
+    np.fill_diagonal(common, [len(s) for s in sets])
     return common
 
 
@@ -263,14 +266,15 @@ def _link_rows(percent: int):
 
 
 def similarity_components(
-    docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, percent: int = 90, words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Group documents by links of at least ``percent`` per cent shingle similarity.
 
     Returns a row for each row of ``docs``: its id, ``n_shingles`` (size of its
     set) and ``component_id``, the smallest id that links lead to, itself
-    included.  Words are told apart after mapping A-Z to a-z.  A document of
-    one or two words has its whole word sequence as its one shingle.  A null,
+    included.  A shingle is a run of ``words`` words, told apart after mapping
+    A-Z to a-z; a document with fewer has its whole word sequence as its one
+    shingle.  A null,
     empty or blank text has none and links with nothing.  A row without an id
     counts as a copy at most: it takes its set's component but lends it no
     links of its own.  Repeated rows are returned as often as they came.
@@ -279,9 +283,9 @@ def similarity_components(
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
     members = materialize(
-        docs.mapInArrow(_member_rows("id", "text"), f"id {id_type}, digest long, n_shingles long")
+        docs.mapInArrow(_member_rows(words, "id", "text"), f"id {id_type}, digest long, n_shingles long")
     )
-    index = docs.select("text").mapInArrow(_index_rows(percent, "text"), "key long, digest long, other long")
+    index = docs.select("text").mapInArrow(_index_rows(percent, words, "text"), "key long, digest long, other long")
     pairs = index.repartition("key").mapInArrow(_candidate_rows, "a long, b long")
     groups = connected_components(pairs).withColumnsRenamed({"node": "digest"})
 
@@ -289,7 +293,7 @@ def similarity_components(
     candidates = groups.join(blocks, "root").withColumn("block", F.expr("int(pmod(xxhash64(digest), blocks))"))
     holders = members.where("id is not null and digest is not null").groupBy("digest").agg(F.min("id").alias("id"))
     sets = docs.join(holders.join(candidates, "digest"), "id").mapInArrow(
-        _set_rows("text"), "root long, digest long, blocks int, block int, shingles binary"
+        _set_rows(words, "text"), "root long, digest long, blocks int, block int, shingles binary"
     )
     compared = sets.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "root", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "digest", "shingles"
@@ -303,3 +307,14 @@ def similarity_components(
     return placed.join(named, "root", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """The rows of ``docs`` without those that a document of a smaller ``doc_id`` stands for.
+
+    Rows without an id stay, and so do all rows that share the id of the one
+    that stays.
+    """
+    groups = similarity_components(docs, percent, words)
+    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
