@@ -16,26 +16,30 @@ candidates come from a partition of the shingle universe:
   cheaper to pay for the neighbourhood of the following segment: a key for
   its full subset and for each subset with one shingle deleted.
 
-Documents that share a key form candidate groups, and inside a group all
-sets are compared exactly.  Exact copies count as one set throughout, and a
-large group is cut into blocks that are compared block against block by
-different tasks, which return a spanning forest of the links, not all pairs.
+Documents that share a key are compared by parity sketches first: a shingle
+that only one of them has flips one bit, so more unequal bits than shingles
+they may differ by rule a link out.  What remains forms small groups, inside
+which all sets are compared exactly.  Exact copies count as one set throughout.
+Keys and groups with many documents are cut into blocks that different tasks
+compare block against block, and every comparison returns a spanning forest of
+what it found, not all pairs.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termdex.llm.components import connected_components
+from termdex.llm.store import stored
 from termdex.llm.words import SEQUENCE, code_words, mix, slices, windows
-from termdex.sources.storage import materialize
 
 # Segments with fewer shingles than this are indexed with their successor's neighbourhood.
-SPARSE = 2
+SPARSE = 1
 # Sets that one task compares with as many others at a time.
 BLOCK = 1024
 # Columns of the membership matrix built at a time.
@@ -71,6 +75,21 @@ def set_digests(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return mix(segment_sums(owner, mix(shingles), len(offsets) - 1)).view(np.int64)
 
 
+def parity_sketches(offsets: np.ndarray, shingles: np.ndarray) -> list[bytes]:
+    """For each set, the parity of its number of shingles in each of two to four slots per shingle."""
+    sketches = []
+    for start, end in zip(offsets[:-1], offsets[1:], strict=True):
+        slots = 64 << max(0, int(2 * (end - start) - 1).bit_length() - 6)
+        own = (shingles[start:end] % np.uint64(slots)).astype(np.int64)
+        sketches.append(np.packbits(np.bincount(own, minlength=slots) & 1).tobytes())
+    return sketches
+
+
+def most_different(sizes: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Number of shingles by which a set of ``size`` may differ from linked sets of ``sizes``."""
+    return (100 - percent) * (sizes + size) // (100 + percent)
+
+
 def band_starts(percent: int, largest: int) -> np.ndarray:
     """Smallest set size of each band; linked sizes are at most one band apart."""
     starts = [1]
@@ -117,7 +136,7 @@ def index_keys(offsets: np.ndarray, shingles: np.ndarray, percent: int) -> tuple
 
 
 def _member_rows(words: int, id_column: str, text_column: str):
-    """Set id and set size of every document."""
+    """Set id, set size and sketch of every document."""
 
     def run(batches):
         for batch in batches:
@@ -127,19 +146,14 @@ def _member_rows(words: int, id_column: str, text_column: str):
                 yield pa.record_batch({
                     "id": part.column(id_column),
                     "digest": pa.array(set_digests(offsets, shingles), mask=sizes == 0),
-                    "n_shingles": sizes,
+                    "n_shingles": sizes, "sketch": pa.array(parity_sketches(offsets, shingles), pa.binary()),
                 })
 
     return run
 
 
 def _index_rows(percent: int, words: int, text_column: str):
-    """Index entries ``(key, digest)``; sets that share a key here are linked to one of them at once.
-
-    Such a candidate pair travels as ``(any key, digest, other)``, so a key
-    that a large group of near copies has in common costs one entry for each
-    run of documents, not one for each copy.
-    """
+    """Index entries ``(key, digest)``; copies that are met together are indexed once."""
 
     def run(batches):
         for batch in batches:
@@ -151,40 +165,30 @@ def _index_rows(percent: int, words: int, text_column: str):
                 kept = np.repeat(order >= 0, sizes)
                 ids = digests[order[order >= 0]]
                 owner, keys = index_keys(np.concatenate(([0], np.cumsum(sizes[order >= 0]))), shingles[kept], percent)
-                key, digest, other = stars(keys.view(np.int64), ids[owner])
-                entry = other == digest
-                yield pa.record_batch({
-                    "key": np.where(entry, key, digest ^ other), "digest": digest,
-                    "other": pa.array(other, mask=entry),
-                })
+                yield pa.record_batch({"key": keys.view(np.int64), "digest": ids[owner]})
 
     return run
 
 
-def stars(keys: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct ``(key, digest)`` with the smallest digest of its key."""
-    order = np.lexsort((digests, keys))
-    keys, digests = keys[order], digests[order]
-    new_key = np.diff(keys, prepend=~keys[:1]) != 0
-    new = new_key | (np.diff(digests, prepend=0) != 0)
-    first = digests[np.flatnonzero(new_key)][np.cumsum(new_key) - 1] if len(keys) else digests
-    return keys[new], digests[new], first[new]
-
-
-def _candidate_rows(batches):
-    """Candidate pairs ``(a, b)`` of one partition of the index: a star for each shared key."""
-    keys, digests = [], []
+def _shared_rows(batches):
+    """Entries whose key several sets have, from entries sorted by key and digest."""
+    held = np.empty((2, 0), np.int64)
+    shared_before = False
     for batch in batches:
-        paired = batch.column("other").is_valid()
-        pairs = batch.filter(paired)
-        yield pa.record_batch({"a": pairs.column("digest"), "b": pairs.column("other")})
-        entries = batch.filter(pc.invert(paired))
-        keys.append(entries.column("key").to_numpy())
-        digests.append(entries.column("digest").to_numpy())
-    if keys:
-        _, digest, least = stars(np.concatenate(keys), np.concatenate(digests))
-        paired = digest != least
-        yield pa.record_batch({"a": digest[paired], "b": least[paired]})
+        rows = np.concatenate([held, [batch.column("key").to_numpy(), batch.column("digest").to_numpy()]], axis=1)
+        new = np.ones(rows.shape[1], bool)
+        new[1:] = (np.diff(rows) != 0).any(axis=0)
+        rows = rows[:, new]
+        # The last entry waits for the one that follows it.
+        same = rows[0, 1:] == rows[0, :-1]
+        shared = np.append(same, False) | np.concatenate(([shared_before], same))
+        if rows.shape[1]:
+            shared_before = bool(len(same) and same[-1]) or rows.shape[1] == 1 and shared_before
+        ready = rows[:, :-1][:, shared[:-1]]
+        yield pa.record_batch({"key": ready[0], "digest": ready[1]})
+        held = rows[:, -1:]
+    if shared_before:
+        yield pa.record_batch({"key": held[0], "digest": held[1]})
 
 
 def _set_rows(words: int, text_column: str):
@@ -197,8 +201,7 @@ def _set_rows(words: int, text_column: str):
                 own = set_digests(offsets, shingles) == part.column("digest").to_numpy()
                 sets = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.record_batch({
-                    "root": part.column("root"), "digest": part.column("digest"), "blocks": part.column("blocks"),
-                    "block": part.column("block"), "shingles": pa.array(sets, pa.binary()),
+                    "digest": part.column("digest"), "shingles": pa.array(sets, pa.binary()),
                 }).filter(pa.array(own))
 
     return run
@@ -222,49 +225,87 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[list, list]:
-    """Links that connect whatever is connected among ``sets``, one fewer than each component has sets."""
-    sizes = np.array([len(s) for s in sets])
-    common = overlaps(sets)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    left, right, open_ = [], [], np.ones(len(sets), bool)
-    while open_.any():
-        ahead = [int(open_.argmax())]
-        open_[ahead[0]] = False
-        while ahead:
+def spanning_forest(n: int, linked) -> list[tuple[int, int]]:
+    """Edges that connect whatever ``linked(node, others)`` connects among ``n`` nodes."""
+    edges, rest = [], np.arange(n)
+    while len(rest):
+        ahead, rest = [int(rest[0])], rest[1:]
+        while ahead and len(rest):
             at = ahead.pop()
-            found = np.flatnonzero(linked[at] & open_)
-            open_[found] = False
-            left += [ids[at]] * len(found)
-            right += ids[found].tolist()
-            ahead += found.tolist()
-    return left, right
+            found = linked(at, rest)
+            edges += [(at, int(k)) for k in rest[found]]
+            ahead += rest[found].tolist()
+            rest = rest[~found]
+    return edges
+
+
+def exact_links(sets: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Spanning forest of the links between ``sets`` of shingle hashes."""
+    sets = [np.frombuffer(s, np.uint64) for s in sets]
+    sizes, common = np.array([len(s) for s in sets]), overlaps(sets)
+    return spanning_forest(
+        len(sets), lambda k, o: 100 * common[k, o] >= percent * (sizes[k] + sizes[o] - common[k, o])
+    )
 
 
-def _link_rows(percent: int):
-    """Verified links of a partition sorted by comparison ``(root, low, high)``."""
+def possible_links(sketches: list[bytes], sizes: list[int], percent: int) -> list[tuple[int, int]]:
+    """Spanning forest of the pairs that their sketches don't rule out."""
+    shortest, folded = min(map(len, sketches)), []
+    for sketch in sketches:
+        # Slots are remainders, so adding up the halves gives the sketch with half the slots.
+        bits = np.frombuffer(sketch, np.uint64).reshape(-1, shortest // 8)
+        folded.append(np.bitwise_xor.reduce(bits, axis=0))
+    bits, sizes = np.array(folded), np.array(sizes)
+    return spanning_forest(
+        len(sizes),
+        lambda k, o: np.bitwise_count(bits[o] ^ bits[k]).sum(axis=1, dtype=np.int64) <= most_different(sizes[o], sizes[k], percent),
+    )
 
-    def links(rows: list[tuple]) -> pa.RecordBatch:
-        sets = {digest: np.frombuffer(s, np.uint64) for digest, s in rows}
-        a, b = spanning_links(np.array(list(sets)), list(sets.values()), percent)
+
+def _compared_rows(compare, columns: tuple[str, ...]):
+    """Edges ``(a, b)`` that ``compare`` finds in each comparison ``(part, low, high)`` of a sorted partition."""
+
+    def edges(rows: list[tuple]) -> list[tuple[int, int]]:
+        own = list({row[0]: row for row in rows}.values())
+        return [(own[a][0], own[b][0]) for a, b in compare(*zip(*[row[1:] for row in own], strict=True))] if len(own) > 1 else []
+
+    def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        a, b = zip(*found, strict=True) if found else ((), ())
         return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     def run(batches):
-        at, rows = None, []
+        at, rows, found = None, [], []
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("root", "low", "high", "digest", "shingles")]
-            for *comparison, digest, shingles in zip(*columns, strict=True):
-                if comparison != at:
-                    if len(rows) > 1:
-                        yield links(rows)
-                    at, rows = comparison, []
-                rows.append((digest, shingles))
-        if len(rows) > 1:
-            yield links(rows)
+            values = [batch.column(c).to_pylist() for c in ("part", "low", "high", "digest", *columns)]
+            for part, low, high, *row in zip(*values, strict=True):
+                if (part, low, high) != at:
+                    found += edges(rows)
+                    at, rows = (part, low, high), []
+                rows.append(tuple(row))
+            yield batch_of(found)
+            found = []
+        yield batch_of(edges(rows))
 
     return run
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the sets of each ``part`` to comparisons ``(part, low, high)`` of two blocks.
+
+    A part of up to ``BLOCK`` sets is a single comparison.
+    """
+    blocks = members.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "part").withColumn("own", F.expr("int(pmod(xxhash64(digest), blocks))"))
+    return dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "digest"
+    )
+
+
+def compared(rows: DataFrame, compare, *columns: str) -> DataFrame:
+    order = ("part", "low", "high")
+    return rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(_compared_rows(compare, columns), "a long, b long")
+
+
 def similarity_components(
     docs: DataFrame, percent: int = 90, words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -282,24 +323,31 @@ def similarity_components(
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    members = materialize(
-        docs.mapInArrow(_member_rows(words, "id", "text"), f"id {id_type}, digest long, n_shingles long")
+    members = stored(
+        docs.mapInArrow(_member_rows(words, "id", "text"), f"id {id_type}, digest long, n_shingles long, sketch binary"),
+        "shingle-sets",
+    )
+    holders = (
+        members.where("id is not null and digest is not null").groupBy("digest")
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    )
+    index = docs.select("text").mapInArrow(_index_rows(percent, words, "text"), "key long, digest long")
+    shared = stored(
+        index.repartition("key").sortWithinPartitions("key", "digest").mapInArrow(_shared_rows, "key long, digest long"),
+        "shared-keys",
     )
-    index = docs.select("text").mapInArrow(_index_rows(percent, words, "text"), "key long, digest long, other long")
-    pairs = index.repartition("key").mapInArrow(_candidate_rows, "a long, b long")
-    groups = connected_components(pairs).withColumnsRenamed({"node": "digest"})
-
-    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    candidates = groups.join(blocks, "root").withColumn("block", F.expr("int(pmod(xxhash64(digest), blocks))"))
-    holders = members.where("id is not null and digest is not null").groupBy("digest").agg(F.min("id").alias("id"))
-    sets = docs.join(holders.join(candidates, "digest"), "id").mapInArrow(
-        _set_rows(words, "text"), "root long, digest long, blocks int, block int, shingles binary"
+    # Near copies share many keys; keys with the same sets need one comparison.
+    content = shared.groupBy("key").agg(F.expr("bit_xor(xxhash64(digest))").alias("part"))
+    parts = stored(shared.join(content, "key").select("part", "digest").distinct(), "sets-to-compare")
+    possible = compared(
+        in_blocks(parts).join(holders.drop("id"), "digest"),
+        partial(possible_links, percent=percent), "sketch", "n_shingles",
     )
-    compared = sets.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "root", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "digest", "shingles"
+    groups = stored(in_blocks(connected_components(possible).selectExpr("root AS part", "node AS digest")), "groups")
+    sets = docs.join(holders.select("id", "digest").join(groups.select("digest").distinct(), "digest"), "id").mapInArrow(
+        _set_rows(words, "text"), "digest long, shingles binary"
     )
-    order = ("root", "low", "high")
-    links = compared.repartition(*order).sortWithinPartitions(*order).mapInArrow(_link_rows(percent), "a long, b long")
+    links = compared(groups.join(sets, "digest"), partial(exact_links, percent=percent), "shingles")
 
     roots = connected_components(links).withColumnsRenamed({"node": "digest"})
     placed = members.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
