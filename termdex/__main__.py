@@ -35,11 +35,9 @@ SEARCHES = {
 
 
 def _stored_index(spark: SparkSession, path: str) -> DataFrame:
-    """Postings stored at ``path``: Parquet if it reads as Parquet, else the text layout."""
-    try:
-        return load_postings(spark, path)
-    except Exception:
-        return import_index(spark, path)
+    """Postings stored at ``path``: Parquet if its files are named so, else the text layout."""
+    files = spark.read.text(path).inputFiles()
+    return load_postings(spark, path) if any(f.endswith(".parquet") for f in files) else import_index(spark, path)
 
 
 def _parser() -> argparse.ArgumentParser:

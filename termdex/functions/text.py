@@ -42,7 +42,7 @@ def legacy_line_tokens(line: Column) -> Column:
     other piece gives its right-trimmed text split at runs of spaces, so a
     leading space yields a leading empty token.
     """
-    body = F.regexp_replace(line, "\r$", "")
+    body = F.regexp_replace(line, r"\r\z", "")
     pieces = F.split(body, "\r")
     cleaned = F.transform(
         pieces, lambda p: F.regexp_replace(F.lower(p), LEGACY_DROPPED_CHARACTERS, "")

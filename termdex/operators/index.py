@@ -100,8 +100,9 @@ def sort_postings(postings: DataFrame, shards: int = 1, partitions: int | None =
         [F.col("term").desc(), F.col("tf").desc(), F.col("doc").asc()],
         "position",
         partitions,
+        kind="bigint",
     )
-    return ranked.withColumn("position", F.col("position").cast("bigint"))
+    return ranked
 
 
 def merge_builds(

@@ -50,12 +50,14 @@ def ordinal_rank(
     order: Sequence[Column],
     name: str = "rank",
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add column ``name``: 1, 2, 3, ... within each ``keys`` group in ``order``.
 
     ``order`` must make the order total within a group (end it with a unique
     column), so ranks are deterministic.  With no ``keys`` the rank is a global
-    position over all rows.  Returns an ``int`` column.
+    position over all rows.  ``kind`` is the column's type; ranks that may pass
+    two billion need ``bigint``.
     """
     n = _partitions(df, partitions)
     key_cols = [F.col(k) for k in keys]
@@ -75,5 +77,5 @@ def ordinal_rank(
         _PART, *keys, F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)).alias(_OFFSET)
     )
     joined = numbered.join(F.broadcast(offsets), [_PART, *keys], "left")
-    rank = (F.col(_LOCAL) + F.coalesce(F.col(_OFFSET), F.lit(0))).cast("int")
+    rank = (F.col(_LOCAL) + F.coalesce(F.col(_OFFSET), F.lit(0).cast("bigint"))).cast(kind)
     return joined.withColumn(name, rank).drop(_PART, _LOCAL, _OFFSET)

@@ -72,3 +72,17 @@ def vocabulary_size_estimate(corpus: DataFrame, text: str = "text",
     return corpus.select(F.explode(distinct_terms).alias("term")).agg(
         F.approx_count_distinct("term", relative_error).cast("double").alias("n_terms_estimate")
     )
+
+
+def top_terms_estimate(corpus: DataFrame, limit: int, text: str = "text", tracked: int = 1_000_000) -> DataFrame:
+    """``(term, cf_estimate)`` for the ``limit`` most frequent terms, by a frequent-items sketch.
+
+    Each task counts at most ``tracked`` terms at a time.  Rare terms make room
+    for others, so the vocabulary may be larger; the counts of common terms
+    stay within a few occurrences per million of the truth.
+    """
+    terms = corpus.select(F.explode(term_array(F.col(text))).alias("term"))
+    best = terms.agg(F.expr(f"approx_top_k(term, {limit}, {tracked})").alias("best"))
+    return best.select(F.inline("best")).select(
+        F.col("item").alias("term"), F.col("count").cast("double").alias("cf_estimate")
+    )

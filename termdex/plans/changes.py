@@ -10,6 +10,7 @@ from termdex.operators.changes import (
     daily_sizes,
     invalid_changes,
     live_documents,
+    utc_day,
 )
 from termdex.operators.index import build_postings
 from termdex.operators.search import search
@@ -79,7 +80,7 @@ def apply_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     already applied and resumes with the next one.
     """
     index = StoredIndex(spark, f"{run_folder(spark, 'daily-index')}/index")
-    feed = _feed(spark, tables_dir).withColumn("as_of", F.to_date("captured_at"))
+    feed = _feed(spark, tables_dir).withColumn("as_of", utc_day("captured_at"))
     return apply_by_day(index, feed)
 
 

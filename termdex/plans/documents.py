@@ -35,6 +35,7 @@ from termdex.operators.stats import (
     document_frequencies,
     term_stats,
     top_terms,
+    top_terms_estimate,
     vocabulary_size_estimate,
 )
 from termdex.operators.tokenize import normalize, tokenize
@@ -102,11 +103,9 @@ def build_and_store_documents_index(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def save_and_load_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the postings twice at one target (the second write replaces the first) and load them."""
+    """Store the postings for later searches and load them."""
     target = run_folder(spark, "saved-index")
-    index = postings(spark, tables_dir)
-    save_postings(index.limit(1), target)
-    save_postings(index, target)
+    save_postings(postings(spark, tables_dir), target)
     return load_postings(spark, target)
 
 
@@ -239,6 +238,5 @@ def documents_df_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_top_terms_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(term, cf_estimate)`` for the 100 most frequent terms."""
-    best = top_terms(corpus(spark, tables_dir), TOP_LIMIT)
-    return best.select("term", F.col("cf").cast("double").alias("cf_estimate"))
+    """``(term, cf_estimate)`` for the 100 most frequent terms, in bounded memory."""
+    return top_terms_estimate(corpus(spark, tables_dir), TOP_LIMIT)

@@ -20,14 +20,18 @@ build_postings AS (
 ),
 tagged AS (
   SELECT regexp_extract(index_name, '^(.*)-v[0-9]+$', 1) AS corpus,
-         CAST(regexp_extract(index_name, '-v([0-9]+)$', 1) AS INTEGER) AS k, term, doc, tf
+         TRY_CAST(regexp_extract(index_name, '-v([0-9]+)$', 1) AS BIGINT) AS k, term, doc, tf
   FROM build_postings
 ),
-pairs AS (
-  SELECT DISTINCT b.corpus, b.k FROM tagged b JOIN tagged a ON a.corpus = b.corpus AND a.k = b.k - 1
+builds AS (
+  SELECT DISTINCT regexp_extract(index_name, '^(.*)-v[0-9]+$', 1) AS corpus,
+         TRY_CAST(regexp_extract(index_name, '-v([0-9]+)$', 1) AS BIGINT) AS k
+  FROM index_lines
 ),
+numbered AS (SELECT corpus, k, lag(k) OVER (PARTITION BY corpus ORDER BY k) AS previous FROM builds WHERE k IS NOT NULL),
+pairs AS (SELECT * FROM numbered WHERE previous IS NOT NULL),
 new AS (SELECT t.corpus, t.k, t.term, t.doc, t.tf FROM tagged t JOIN pairs USING (corpus, k)),
-old AS (SELECT t.corpus, t.k + 1 AS k, t.term, t.doc, t.tf FROM tagged t JOIN pairs p ON p.corpus = t.corpus AND p.k = t.k + 1)
+old AS (SELECT t.corpus, p.k, t.term, t.doc, t.tf FROM tagged t JOIN pairs p ON p.corpus = t.corpus AND p.previous = t.k)
 SELECT corpus || '-v' || CAST(k AS VARCHAR) AS index_name, term, doc,
        CASE WHEN old.tf IS NULL THEN 'added' WHEN new.tf IS NULL THEN 'removed' ELSE 'changed' END AS change,
        old.tf AS old_tf, new.tf AS new_tf

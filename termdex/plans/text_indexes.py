@@ -10,7 +10,7 @@ for a repeated ``(term, doc)``: add the counts, keep the latest, or keep all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termdex.operators.index import merge_builds
@@ -155,27 +155,26 @@ def doc_list_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each build changed against the previous build of the same corpus.
 
-    Builds are named ``<corpus>-vK``; build K is compared with build K-1.
+    Builds are named ``<corpus>-vK``; the previous build is the one with the
+    next lower K, whether or not numbers are missing between them.  Builds
+    named otherwise are left out.
     One row per ``(index_name, term, doc)`` that was added, removed or got
     another count: ``change`` is ``added``, ``removed`` or ``changed`` with the
-    previous and new counts (null where absent).  A full outer join on
-    ``(corpus, K, term, doc)`` of each build with its predecessor shifted by
-    one, so the work is one shuffle of the postings of both builds.
+    previous and new counts (null where absent).
     """
-    postings = _tagged_builds(spark, tables_dir).drop("built_at")
     name = F.col("index_name")
-    tagged = postings.select(
-        F.regexp_extract(name, r"^(.*)-v[0-9]+$", 1).alias("corpus"),
-        F.regexp_extract(name, r"-v([0-9]+)$", 1).cast("int").alias("k"),
-        "term", "doc", "tf",
+    corpus_name = F.regexp_extract(name, r"^(.*)-v[0-9]+$", 1)
+    number = F.regexp_extract(name, r"-v([0-9]+)$", 1).try_cast("bigint")
+    tagged = _tagged_builds(spark, tables_dir).select(
+        corpus_name.alias("corpus"), number.alias("k"), "term", "doc", "tf"
     ).where(F.col("k").isNotNull() & (F.col("corpus") != ""))
-    builds = tagged.select("corpus", "k").distinct()
-    later = builds.alias("b").join(builds.alias("a"),
-                                   (F.col("a.corpus") == F.col("b.corpus")) & (F.col("a.k") == F.col("b.k") - 1))
-    pairs = later.select(F.col("b.corpus").alias("corpus"), F.col("b.k").alias("k"))
-    new = tagged.join(F.broadcast(pairs), ["corpus", "k"]).withColumnRenamed("tf", "new_tf")
-    old = tagged.withColumn("k", F.col("k") + 1).join(F.broadcast(pairs), ["corpus", "k"]) \
-        .withColumnRenamed("tf", "old_tf")
+    names = tables.index_lines(spark, tables_dir).select(corpus_name.alias("corpus"), number.alias("k")).distinct()
+    pairs = names.where("k IS NOT NULL AND corpus <> ''").withColumn(
+        "previous", F.lag("k").over(Window.partitionBy("corpus").orderBy("k"))
+    ).where("previous IS NOT NULL")
+    new = tagged.join(pairs.drop("previous"), ["corpus", "k"]).withColumnRenamed("tf", "new_tf")
+    old = tagged.withColumnRenamed("k", "previous").join(pairs, ["corpus", "previous"]) \
+        .drop("previous").withColumnRenamed("tf", "old_tf")
     both = new.join(old, ["corpus", "k", "term", "doc"], "full_outer")
     change = (F.when(F.col("old_tf").isNull(), F.lit("added"))
               .when(F.col("new_tf").isNull(), F.lit("removed"))
