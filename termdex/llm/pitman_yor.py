@@ -111,17 +111,24 @@ def _block_rows(batches):
             block += 1
 
 
+def _blocks(batch: pa.RecordBatch):
+    """Each row's columns: lists as arrays, without a Python object for each value."""
+    for k in range(batch.num_rows):
+        row = {name: batch.column(name)[k] for name in batch.schema.names}
+        yield {name: v.values if isinstance(v, pa.ListScalar) else v.as_py() for name, v in row.items()}
+
+
 def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """Word codes of a block, and the code before each; a text starts after an end."""
-    size = int(sum(row["sizes"]))
+    size = int(row["sizes"].to_numpy().sum())
     codes = np.frombuffer(pa.decompress(row["codes"], 4 * size, "zstd"), np.int32)
     end = len(row["words"]) - 1
     return codes, np.concatenate(([end], codes[:-1])) if size else codes
 
 
-def _dishes(words: list[int], frequent: np.ndarray) -> np.ndarray:
+def _dishes(words: pa.Array, frequent: np.ndarray) -> np.ndarray:
     """Dish of each word: its place in the sorted ``frequent`` words, or the one that all others share."""
-    words = np.array(words, np.int64)
+    words = words.to_numpy()
     at = np.searchsorted(frequent, words).clip(max=max(len(frequent) - 1, 0))
     return np.where(frequent[at] == words, at, len(frequent)) if len(frequent) else np.zeros(len(words), np.int64)
 
@@ -133,10 +140,10 @@ def _following_rows(frequent: np.ndarray):
         n = len(frequent) + 1
         counts = np.zeros(n * n, np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _blocks(batch):
                 codes, before = _read_block(row)
                 dishes = _dishes(row["words"], frequent)
-                trained = np.repeat(~np.array(row["held_out"], bool), row["sizes"])
+                trained = np.repeat(~row["held_out"].to_numpy(zero_copy_only=False), row["sizes"].to_numpy())
                 counts += np.bincount((dishes[before] * n + dishes[codes])[trained], minlength=n * n)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "n": counts[used]})
@@ -151,19 +158,18 @@ def _score_rows(frequent: np.ndarray, log_odds: np.ndarray, rare: tuple[int, int
 
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _blocks(batch):
                 codes, before = _read_block(row)
                 counts = np.zeros(len(row["words"]), np.int64)
-                counts[[c["place"] for c in row["counts"]]] = [c["n"] for c in row["counts"]]
+                counts[row["counts"].field("place").to_numpy()] = row["counts"].field("n").to_numpy()
                 dishes = _dishes(row["words"], frequent)
                 own = (np.maximum(counts - seating.discount, 0) + spare) / (seating.strength + rare_tokens)
                 own = np.where(dishes == len(frequent), np.log10(own), 0.0)
                 base = np.log10((counts + 1) / (total + distinct + 1))
-                text = np.repeat(np.arange(len(row["sizes"])), row["sizes"])
                 n = len(row["sizes"])
+                text = np.repeat(np.arange(n), row["sizes"].to_numpy())
                 yield pa.record_batch({
-                    "doc_id": pa.array(row["doc_id"], batch.schema.field("doc_id").type.value_type),
-                    "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": pa.array(row["sizes"], pa.int64()),
+                    "doc_id": row["doc_id"], "held_out": row["held_out"], "n_tokens": row["sizes"],
                     "n_known": np.bincount(text, counts[codes] > 0, n).astype(np.int64),
                     "train_tokens": np.full(n, total, np.int64),
                     "base_score": np.bincount(text, base[codes], n),
@@ -215,7 +221,7 @@ def score_texts(docs: DataFrame, held_out: Column, seating: Seating | None = Non
         wanted.join(totals, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("counts"))
     )
     rare = (total - sum(r.n for r in top), distinct - len(top))
-    scored = blocks.drop("seen").join(answers, "block", "left").withColumn("counts", F.coalesce("counts", F.array()))
+    scored = blocks.drop("seen").join(answers, "block", "left").withColumn("counts", F.coalesce("counts", F.expr("cast(array() AS array<struct<place: int, n: bigint>>)")))
     return scored.mapInArrow(
         _score_rows(frequent, np.log10(predictive).astype(np.float32), rare, total, distinct, seating),
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
