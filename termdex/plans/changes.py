@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from termdex.operators.changes import (
     StoredIndex,
-    daily_sizes,
+    apply_by_day,
     invalid_changes,
     live_documents,
-    utc_day,
 )
 from termdex.operators.index import build_postings
 from termdex.operators.search import search
 from termdex.sources import tables
-from termdex.sources.storage import run_folder, save_table
+from termdex.sources.storage import job_folder, publish, run_folder, save_table
 
 # Example keywords of the search over live documents.
 EXAMPLE_QUERY = "The que thing"
@@ -32,11 +31,10 @@ def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     Upserts without a body are set aside in a quarantine table.  Returns the
     stored snapshot ``(doc_id, version, changed_at, lang, title, body)``.
     """
-    root = run_folder(spark, "snapshot")
+    root = job_folder(spark, "snapshot", tables_dir)
     feed = _feed(spark, tables_dir)
-    save_table(invalid_changes(feed), f"{root}/quarantine")
-    save_table(live_documents(feed).select(*SNAPSHOT_COLUMNS), f"{root}/snapshot")
-    return spark.read.parquet(f"{root}/snapshot")
+    publish(invalid_changes(feed), f"{root}/quarantine")
+    return publish(live_documents(feed).select(*SNAPSHOT_COLUMNS), f"{root}/snapshot")
 
 
 def change_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,11 +45,9 @@ def change_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refreshed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the whole feed to a stored index, twice (the rerun changes nothing); return its postings."""
-    index = StoredIndex(spark, run_folder(spark, "refreshed-index"))
-    feed = _feed(spark, tables_dir)
-    index.apply(feed)
-    index.apply(feed)
+    """Bring the stored index of the documents up to date with their change feed; return its postings."""
+    index = StoredIndex(spark, job_folder(spark, "refreshed-index", tables_dir))
+    index.apply(_feed(spark, tables_dir))
     return index.postings()
 
 
@@ -63,39 +59,10 @@ def live_documents_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_index_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(as_of, live_docs, postings, tokens)``: the index size after each capture day.
-
-    Computed in one pass over the feed (see
-    :func:`termdex.operators.changes.daily_sizes`); :func:`apply_by_day`
-    maintains a stored index day by day and reports the same figures.
-    """
-    return daily_sizes(_feed(spark, tables_dir))
+    """``(as_of, live_docs, postings, tokens)``: the size of the stored index after each capture day.
 
-
-def apply_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the feed to a stored index one capture day at a time and report sizes per day.
-
-    Each day is one batch with the day as its batch id, and the sizes after
-    it are committed with it in one row, so a restarted run skips the days
-    already applied and resumes with the next one.
+    The index stays in the job's folder: a later run, or one after a stop,
+    applies only the days that are missing.
     """
-    index = StoredIndex(spark, f"{run_folder(spark, 'daily-index')}/index")
-    feed = _feed(spark, tables_dir).withColumn("as_of", utc_day("captured_at"))
-    return apply_by_day(index, feed)
-
-
-def apply_by_day(index: StoredIndex, feed: DataFrame) -> DataFrame:
-    """Apply ``feed`` (with an ``as_of`` date column) day by day, in date order."""
-    spark = feed.sparkSession
-    bounds = feed.agg(F.min("as_of").alias("first"), F.max("as_of").alias("last")).first()
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(bounds["first"]), F.lit(bounds["last"]))).alias("as_of")
-    ).collect()
-    for row in days:
-        day = row["as_of"]
-        index.apply(feed.where(F.col("as_of") == F.lit(day)), batch_id=day.isoformat())
-    log = index.commits()
-    return log.where(F.col("batch_id").isNotNull()).select(
-        F.to_date("batch_id").alias("as_of"), "live_docs", "postings", "tokens"
-    )
-
+    index = StoredIndex(spark, job_folder(spark, "daily-index", tables_dir))
+    return apply_by_day(index, _feed(spark, tables_dir))

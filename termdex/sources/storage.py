@@ -13,9 +13,12 @@ import uuid
 from urllib.parse import urlparse
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+VERSIONS = "number bigint, path string"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -63,6 +66,42 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/termdex-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder where ``job`` keeps what it knows of the tables in ``tables_dir`` from run to run."""
+    return f"{storage_root(spark)}/termdex-jobs/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip('/')).hex[:12]}"
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def publish(df: DataFrame, folder: str) -> DataFrame:
+    """Replace the table published in ``folder`` by ``df``; returns the stored rows.
+
+    Each version is written beside the earlier ones, and a row that names it
+    then makes it the current one, so readers never see a half-written table.
+    """
+    spark = df.sparkSession
+    path = f"{folder}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    versions = read_or_empty(spark, f"{folder}/versions", VERSIONS)
+    number = (versions.agg(F.max("number").alias("n")).first()["n"] or 0) + 1
+    spark.createDataFrame([(number, path)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+    return read_published(spark, folder)
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The table last published in ``folder``."""
+    newest = spark.read.schema(VERSIONS).parquet(f"{folder}/versions").orderBy(F.desc("number")).first()
+    return spark.read.parquet(newest["path"])
+
+
 def _local_path(uri: str) -> str:
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):

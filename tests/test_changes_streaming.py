@@ -1,9 +1,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from termdex.operators.changes import StoredIndex, daily_sizes, invalid_changes, live_documents
+from termdex.operators.changes import StoredIndex, apply_by_day, invalid_changes, live_documents
 from termdex.operators.index import build_postings
 from termdex.streaming import ChangeFeedIndex, FileIngest, StandingSearch
 
@@ -47,27 +48,62 @@ def test_stored_index_batches_equal_one_batch_and_rerun_is_noop(spark, scratch):
     feed = spark.createDataFrame(FEED, CHANGE_SCHEMA)
     live = live_documents(feed).select(F.col("doc_id").alias("doc"), F.col("body").alias("text"))
     want = rows(build_postings(live))
-    whole = StoredIndex(spark, os.path.join(scratch, "whole"), buckets=4)
+    whole = StoredIndex(spark, os.path.join(scratch, "whole"))
     whole.apply(feed)
     assert whole.apply(feed) == 0
     assert rows(whole.postings()) == want
-    batched = StoredIndex(spark, os.path.join(scratch, "batched"), buckets=4)
+    batched = StoredIndex(spark, os.path.join(scratch, "batched"))
     for d in (1, 2, 3):
         batched.apply(feed.where(F.to_date("captured_at") == F.lit(day(d).date())), batch_id=str(d))
     assert batched.apply(feed.where(F.to_date("captured_at") == F.lit(day(1).date())), batch_id="1") == 0
     assert rows(batched.postings()) == want
 
 
-def test_daily_sizes_match_day_by_day_apply(spark, scratch):
+class Stopped(Exception):
+    pass
+
+
+def test_stopped_batch_is_invisible_and_can_be_replayed(spark, scratch, monkeypatch):
     feed = spark.createDataFrame(FEED, CHANGE_SCHEMA)
-    one_pass = rows(daily_sizes(feed))
-    index = StoredIndex(spark, os.path.join(scratch, "daily"), buckets=4)
-    replayed = []
-    for d in (1, 2, 3):
-        index.apply(feed.where(F.to_date("captured_at") == F.lit(day(d).date())), batch_id=str(d))
-        sizes = index.manifest()["sizes"]
-        replayed.append((day(d).date(), *sizes))
-    assert one_pass == replayed
+    early, late = feed.where("captured_at < '2026-03-02'"), feed.where("captured_at >= '2026-03-02'")
+    whole = StoredIndex(spark, os.path.join(scratch, "whole"))
+    whole.apply(feed)
+    index = StoredIndex(spark, os.path.join(scratch, "stopped"))
+    index.apply(early, "early")
+    before = rows(index.postings())
+
+    def stop(*_):
+        raise Stopped
+
+    for step in ("_add", "_commit"):
+        with monkeypatch.context() as patch:
+            patch.setattr(index, step, stop)
+            with pytest.raises(Stopped):
+                index.apply(late, "late")
+        assert rows(index.postings()) == before
+    assert index.apply(late, "late") == 4
+    assert index.apply(late, "late") == 0
+    sizes = ("live_docs", "postings", "tokens")
+    assert rows(index.postings()) == rows(whole.postings())
+    assert [index.last_commit()[c] for c in sizes] == [whole.last_commit()[c] for c in sizes] == [3, 3, 4]
+    index.compact()
+    assert rows(index.postings()) == rows(whole.postings())
+    again = spark.createDataFrame([(12, 30, 4, "upsert", day(4), day(4), "en", None, "new")], CHANGE_SCHEMA)
+    assert index.apply(again) == 1
+    assert rows(index.postings()) == [("gamma", 10, 2), ("new", 30, 1)]
+
+
+def test_daily_run_goes_on_behind_the_last_day(spark, scratch):
+    feed = spark.createDataFrame([*FEED, (12, 10, 4, "delete", day(5), day(5, 23), None, None, None)], CHANGE_SCHEMA)
+    want = [(day(1).date(), 3, 4, 4), (day(2).date(), 2, 1, 2), (day(3).date(), 3, 3, 4),
+            (day(4).date(), 3, 3, 4), (day(5).date(), 2, 2, 2)]
+    index = StoredIndex(spark, os.path.join(scratch, "daily"))
+    assert rows(apply_by_day(index, feed.where("captured_at < '2026-03-03'"), days_at_once=1)) == want[:2]
+    assert rows(apply_by_day(index, feed, days_at_once=2)) == want
+    assert index.commits().count() == 5
+    at_once = StoredIndex(spark, os.path.join(scratch, "at-once"))
+    assert rows(apply_by_day(at_once, feed)) == want
+    assert rows(at_once.postings()) == rows(index.postings())
 
 
 def _land(spark, data, schema, folder):
@@ -98,7 +134,7 @@ def test_change_feed_stream_and_standing_search(spark, scratch):
     landing = os.path.join(scratch, "changes")
     for i, part in enumerate((FEED[:6], FEED[6:])):
         _land(spark, part, CHANGE_SCHEMA, os.path.join(landing, f"b{i}"))
-    job = ChangeFeedIndex(spark, os.path.join(scratch, "stream-index"), buckets=4)
+    job = ChangeFeedIndex(spark, os.path.join(scratch, "stream-index"))
     job.run(os.path.join(landing, "*"), 1)
     feed = spark.createDataFrame(FEED, CHANGE_SCHEMA)
     live = live_documents(feed).select(F.col("doc_id").alias("doc"), F.col("body").alias("text"))
