@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termdex.functions.text import split_keywords
+from termdex.functions.text import split_keywords, term_array
 from termdex.operators.index import nest_postings
 from termdex.operators.ranking import ordinal_rank
 
@@ -135,3 +135,22 @@ def search_doc_lists(postings: DataFrame, keywords: str | Iterable[str],
     occurrences = spark.createDataFrame([(i + 1, k) for i, k in enumerate(bag)],
                                         "occurrence int, term string")
     return lists.join(F.broadcast(occurrences), "term").select("term", "docs")
+
+
+def results_pages(lines: DataFrame, bags: DataFrame, size: int = 10) -> DataFrame:
+    """Each list's best documents, with the line of each that matches best.
+
+    ``lines`` is ``(path, line_offset, doc, line)``, ``bags`` is ``(list_id,
+    term, weight)``.  Returns ``(list_id, position, doc, score, path,
+    line_offset, line, hits)``.  Texts join only the lines that are shown.
+    """
+    terms = lines.select("doc", "path", "line_offset", F.explode(term_array(F.col("line"))).alias("term"))
+    hits = terms.join(bags, "term").groupBy("list_id", "doc", "path", "line_offset").agg(F.sum("weight").alias("hits"))
+    best_line = F.min(F.struct((-F.col("hits")).alias("k"), "path", "line_offset", "hits")).alias("best")
+    scores = hits.groupBy("list_id", "doc").agg(F.sum("hits").alias("score"), best_line)
+    order = Window.partitionBy("list_id").orderBy(F.col("score").desc(), F.col("doc").asc())
+    page = scores.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= size)
+    shown = page.select("list_id", "position", "doc", "score", "best.path", "best.line_offset", "best.hits")
+    return shown.join(lines.select("path", "line_offset", "line"), ["path", "line_offset"]).select(
+        "list_id", "position", "doc", "score", "path", "line_offset", "line", "hits"
+    )

@@ -10,10 +10,12 @@ for a repeated ``(term, doc)``: add the counts, keep the latest, or keep all.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termdex.operators.index import merge_builds
+from termdex.operators.index import DUPLICATE_POLICIES, merge_builds
 from termdex.operators.search import search, search_doc_lists, search_per_term
 from termdex.plans.common import spread
 from termdex.sources import tables
@@ -21,6 +23,7 @@ from termdex.sources.results import result_lines
 from termdex.sources.storage import run_folder, save_table, save_text
 from termdex.sources.text_index import (
     index_postings,
+    load_indexes,
     malformed_lines,
     parse_index_lines,
     require_well_formed,
@@ -152,6 +155,24 @@ def doc_list_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _search_job(spark, tables_dir, "doc-list-job", DOC_LIST_QUERY, "doc_list")
 
 
+def stored_index_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-term search of the volume's builds, stored in both layouts, under each policy for repeats.
+
+    ``(format, policy, term, rank, doc, tf)``; both formats give the same answer.
+    """
+    root = run_folder(spark, "stored-indexes")
+    parsed = parsed_lines(spark, tables_dir, prefix=VOLUME_PREFIX)
+    parsed.where("well_formed").select("index_name", "line").write.partitionBy("index_name").text(f"{root}/text")
+    save_table(index_postings(parsed, ["index_name"]), f"{root}/table", partition_by=["index_name"])
+    found = []
+    for layout in ("text", "table"):
+        stored = load_indexes(spark, f"{root}/{layout}/*")
+        for policy in DUPLICATE_POLICIES:
+            answer = search_per_term(merge_builds(stored, policy), COMBINED_QUERY)
+            found.append(answer.select(F.lit(layout).alias("format"), F.lit(policy).alias("policy"), "term", "rank", "doc", "tf"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def build_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each build changed against the previous build of the same corpus.
 

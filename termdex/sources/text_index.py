@@ -90,3 +90,18 @@ def import_index(spark: SparkSession, path: str) -> DataFrame:
     parsed = parse_index_lines(load_text(spark, path))
     require_well_formed(parsed, [], "line")
     return index_postings(parsed)
+
+
+def load_indexes(spark: SparkSession, path: str) -> DataFrame:
+    """Postings ``(build, term, doc, tf)`` of the stored indexes at ``path``, a folder or a glob of folders.
+
+    Parquet and text layout are told apart by file name; ``build`` is the
+    folder that holds a posting's file.  Fails on a malformed text line.
+    """
+    build = F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("build")
+    text = spark.read.text(path)
+    if any(f.endswith(".parquet") for f in text.inputFiles()):
+        return spark.read.parquet(path).select(build, "term", "doc", "tf")
+    parsed = parse_index_lines(text.select(build, F.col("value").alias("line")))
+    require_well_formed(parsed, ["build"])
+    return index_postings(parsed, ["build"])
