@@ -7,32 +7,36 @@ context has not seen is filled in from the whole corpus.  Gibbs sampling seats
 the customers again and again, and the predictive probabilities of the samples
 are averaged.
 
-The most frequent words have a restaurant, and a dish, of their own.  All other
-words share one of each, and a last restaurant tells them apart by their
-counts in the whole corpus.  So the sampled part has a fixed size, while the
-vocabulary may grow without bound: word counts stay distributed, and each block
-of documents gets the counts of its own words by a join.
+Contexts and words are dealt into segments by their hashes, and each pair of
+segments is a cell with the word pairs between them.  So a frequent context is
+spread over many cells, as is a frequent word.  In a sweep every cell seats its
+own customers; then the tables are summed for each context and for each word,
+and the sums go back to the cells.  The number of cells grows with the corpus,
+not their size.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termdex.llm.store import stored
 from termdex.llm.words import code_words, slices
 
-# Words with a restaurant and a dish of their own.
-FREQUENT = 1000
+# Tokens in one cell, on average.
+CELL_TOKENS = 4_000_000
 # Text in one block of documents, in bytes.
 BLOCK_BYTES = 8_000_000
-# Hash that stands for the end of a text.
-END = np.int64(-1)
+# Hash that stands for the end of a text; it sorts last.
+END = np.uint64(2**64 - 1)
+# What a row for a cell holds.
+CONTEXTS, WORDS, TOKENS = 0, 1, 2
 
 
 @dataclass
@@ -53,58 +57,93 @@ def reseat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.ra
     those who come next hardly change the odds, so they are seated in runs of
     a few per cent at a time.
     """
-    tables, active = np.zeros(len(customers), np.int64), np.arange(len(customers))
-    seated = 0
-    while True:
-        active = active[customers[active] > seated]
-        if not len(active):
-            return tables
+    tables, active = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+    seated = 1
+    while len(active):
         run = max(1, seated // 16)
-        odds = fresh[active] / (fresh[active] + np.maximum(seated - discount * tables[active], 0.0))
-        tables[active] += rng.binomial(np.minimum(run, customers[active] - seated), odds)
+        odds = fresh[active] / (fresh[active] + seated - discount * tables[active])
+        if run == 1:
+            tables[active] += rng.random(len(active)) < odds
+        else:
+            tables[active] += rng.binomial(np.minimum(run, customers[active] - seated), odds)
         seated += run
+        active = active[customers[active] > seated]
+    return tables
 
 
-def sample_predictive(counts: np.ndarray, seating: Seating) -> np.ndarray:
-    """Averaged probability of each dish (column) in each context (row) of ``counts``."""
-    rng, d, strength = np.random.default_rng(seating.seed), seating.discount, seating.strength
-    n_dishes = counts.shape[1]
-    context, dish = np.nonzero(counts)
-    customers = counts[context, dish]
-    tables = np.ones(len(customers), np.int64)
-    guests = counts.sum(axis=1)
-    average = np.zeros(counts.shape)
-    for sweep in range(seating.burn_in + seating.samples):
-        # The parent's customers are the tables of its children.
-        below = np.bincount(dish, tables, n_dishes).astype(np.int64)
-        above = reseat(below, np.full(n_dishes, (strength + d * n_dishes) / n_dishes), d, rng)
-        parent = (below - d * above + (strength + d * above.sum()) / n_dishes) / (strength + below.sum())
-        opened = np.bincount(context, tables, len(counts))
-        tables = reseat(customers, (strength + d * opened[context]) * parent[dish], d, rng)
-        if sweep >= seating.burn_in:
-            opened = np.bincount(context, tables, len(counts))
-            now = (strength + d * opened)[:, None] * parent
-            now[context, dish] += customers - d * tables
-            average += now / (strength + guests)[:, None]
-    return average / seating.samples
+@dataclass
+class Parent:
+    """Totals of the restaurant that all contexts share; unseen words count as one more word."""
+
+    words: int
+    customers: int = 0
+    tables: int = 0
+
+    def fresh(self, seating: Seating) -> float:
+        """Weight of a new table for one word."""
+        return (seating.strength + seating.discount * self.tables) / (self.words + 1)
+
+    def chances(self, customers: np.ndarray, tables: np.ndarray, seating: Seating) -> np.ndarray:
+        return (customers - seating.discount * tables + self.fresh(seating)) / (seating.strength + self.customers)
+
+
+def seat_cell(cell: int, sweep: int, pairs: np.ndarray, opened: np.ndarray, chances: np.ndarray, seating: Seating) -> np.ndarray:
+    """Tables of each of a cell's ``pairs`` (context, word, customers) in a sweep.
+
+    The same on every call, also if pairs without customers are among them.
+    """
+    context, word, customers = pairs
+    fresh = (seating.strength + seating.discount * opened[context]) * chances[word]
+    return reseat(customers, fresh, seating.discount, np.random.default_rng((seating.seed, sweep, cell)))
+
+
+def cell_predictive(
+    cell: int, pairs: np.ndarray, guests: np.ndarray, opened: np.ndarray, served: np.ndarray, parents: list[Parent], seating: Seating
+) -> np.ndarray:
+    """Averaged probability of each pair of a cell, also of those without customers.
+
+    ``opened`` has the tables of each context after every sweep from the last
+    one of the burn-in, ``served`` the parent's customers and tables of each
+    word before each sampled sweep.
+    """
+    context, word, customers = pairs
+    total = np.zeros(len(context))
+    for k, parent in enumerate(parents):
+        chances = parent.chances(*served[k], seating)
+        tables = seat_cell(cell, seating.burn_in + k, pairs, opened[k], chances, seating)
+        total += (seating.strength + seating.discount * opened[k + 1][context]) * chances[word] + customers - seating.discount * tables
+    return total / (seating.strength + guests[context]) / len(parents)
+
+
+def _pack(values: np.ndarray, kind: type = np.int64) -> bytes:
+    raw = np.ascontiguousarray(values, kind).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b"", kind)
 
 
 def _block_rows(batches):
-    """Blocks of documents: word codes, and how often each distinct word occurs in training texts."""
+    """Blocks of documents: word codes in the order of the hashes, and how often each word occurs in training texts."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in slices(batch, "text", BLOCK_BYTES):
             coded = code_words(part.column("text"))
-            codes = np.insert(coded.codes, coded.offsets[1:], len(coded.words)).astype(np.int32)
+            hashes = coded.hashes()
+            order = np.argsort(hashes)
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
+            codes = np.insert(place[coded.codes], coded.offsets[1:], len(order))
             sizes = coded.counts() + 1
             trained = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), sizes)
-            words = np.append(coded.hashes().view(np.int64), END)
+            words = np.append(hashes[order], END).view(np.int64)
             one = pa.array([0, part.num_rows], pa.int32())
             yield pa.record_batch({
                 "block": [block], "doc_id": pa.ListArray.from_arrays(one, part.column("doc_id")),
                 "held_out": pa.ListArray.from_arrays(one, part.column("held_out")),
-                "sizes": pa.array([sizes], pa.list_(pa.int64())),
-                "codes": pa.array([pa.compress(codes.tobytes(), "zstd", asbytes=True)], pa.binary()),
+                "sizes": pa.array([sizes], pa.list_(pa.int64())), "codes": pa.array([_pack(codes, np.int32)], pa.binary()),
                 "words": pa.array([words], pa.list_(pa.int64())),
                 "seen": pa.array([np.bincount(codes[trained], minlength=len(words))], pa.list_(pa.int64())),
             })
@@ -112,68 +151,211 @@ def _block_rows(batches):
 
 
 def _blocks(batch: pa.RecordBatch):
-    """Each row's columns: lists as arrays, without a Python object for each value."""
+    """Each row's columns: lists of numbers as arrays, without a Python object for each value."""
     for k in range(batch.num_rows):
         row = {name: batch.column(name)[k] for name in batch.schema.names}
-        yield {name: v.values if isinstance(v, pa.ListScalar) else v.as_py() for name, v in row.items()}
+        yield {
+            name: v.values if isinstance(v, pa.ListScalar) and not pa.types.is_struct(v.type.value_type) else v.as_py()
+            for name, v in row.items()
+        }
 
 
-def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Word codes of a block, and the code before each; a text starts after an end."""
-    size = int(row["sizes"].to_numpy().sum())
-    codes = np.frombuffer(pa.decompress(row["codes"], 4 * size, "zstd"), np.int32)
-    end = len(row["words"]) - 1
-    return codes, np.concatenate(([end], codes[:-1])) if size else codes
+def _word_lists(side: int):
+    """The words of each block by segment: equal ranges of the hashes."""
 
+    def run(batches):
+        for batch in batches:
+            for row in _blocks(batch):
+                segment = (row["words"].to_numpy().view(np.uint64) >> np.uint64(32)) * np.uint64(side) >> np.uint64(32)
+                cuts = pa.array(np.searchsorted(segment, np.arange(side + 1, dtype=np.uint64)), pa.int32())
+                yield pa.record_batch({
+                    "segment": np.arange(side), "block": np.full(side, row["block"]),
+                    "words": pa.ListArray.from_arrays(cuts, row["words"]), "seen": pa.ListArray.from_arrays(cuts, row["seen"]),
+                })
 
-def _dishes(words: pa.Array, frequent: np.ndarray) -> np.ndarray:
-    """Dish of each word: its place in the sorted ``frequent`` words, or the one that all others share."""
-    words = words.to_numpy()
-    at = np.searchsorted(frequent, words).clip(max=max(len(frequent) - 1, 0))
-    return np.where(frequent[at] == words, at, len(frequent)) if len(frequent) else np.zeros(len(words), np.int64)
+    return run
 
 
-def _following_rows(frequent: np.ndarray):
-    """How often each dish follows each context in the training texts of a task's blocks."""
+def _number_words(table: pa.Table) -> pa.Table:
+    """Place of each block's words among all of the segment, with their counts; block -1 has the counts of all."""
+    sizes = table["words"].combine_chunks().value_lengths().to_numpy()
+    words = table["words"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    distinct, place = np.unique(words, return_inverse=True)
+    counts = np.bincount(place, table["seen"].combine_chunks().flatten().to_numpy(), len(distinct)).astype(np.int64)
+    parts = np.split(place, np.cumsum(sizes)[:-1])
+    n = len(parts) + 1
+    return pa.table({
+        "segment": pa.array([table["segment"][0].as_py()] * n, pa.int64()),
+        "block": pa.array([*table["block"].to_pylist(), -1], pa.int64()),
+        "places": pa.array([*[_pack(p, np.int32) for p in parts], None], pa.binary()),
+        "counts": pa.array([*[_pack(counts[p]) for p in parts], _pack(counts)], pa.binary()),
+        "tokens": pa.array([0] * (n - 1) + [counts.sum()], pa.int64()),
+        "known": pa.array([0] * (n - 1) + [(counts > 0).sum()], pa.int64()),
+        "words": pa.array([0] * (n - 1) + [len(counts)], pa.int64()),
+    })
+
+
+def _cell_rows(side: int, total: int, distinct: int):
+    """The tokens of each block by cell; cell -1 has each text's known words and score under single words."""
 
     def run(batches):
-        n = len(frequent) + 1
-        counts = np.zeros(n * n, np.int64)
         for batch in batches:
             for row in _blocks(batch):
-                codes, before = _read_block(row)
-                dishes = _dishes(row["words"], frequent)
-                trained = np.repeat(~row["held_out"].to_numpy(zero_copy_only=False), row["sizes"].to_numpy())
-                counts += np.bincount((dishes[before] * n + dishes[codes])[trained], minlength=n * n)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": used, "n": counts[used]})
+                places = [_unpack(x["places"], np.int32) for x in row["numbers"]]
+                segment = np.repeat(np.arange(side), [len(p) for p in places])
+                place = np.concatenate(places)
+                counts = np.concatenate([_unpack(x["counts"]) for x in row["numbers"]])
+                codes, sizes = _unpack(row["codes"], np.int32), row["sizes"].to_numpy()
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                base = np.log10((counts + 1) / (total + distinct + 1))
+                yield _cell_row(
+                    -1, row["block"], _pack(np.bincount(text, counts[codes] > 0, len(sizes))),
+                    _pack(np.bincount(text, base[codes], len(sizes)), np.float64),
+                )
+                # A text starts after an end.
+                before = np.concatenate(([len(place) - 1], codes[:-1])).astype(np.int64)
+                trained = ~row["held_out"].to_numpy(zero_copy_only=False)
+                order = np.argsort(before * len(place) + codes, kind="stable")
+                cell = segment[before[order]] * side + segment[codes[order]]
+                by_cell = np.argsort(cell, kind="stable")
+                order, cell = order[by_cell], cell[by_cell]
+                before, after, text = before[order], codes[order], text[order]
+                cuts = np.flatnonzero(np.diff(cell, prepend=-1, append=-1))
+                for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                    b, a, t = before[start:end], after[start:end], text[start:end]
+                    first = np.flatnonzero((np.diff(b, prepend=-1) != 0) | (np.diff(a, prepend=-1) != 0))
+                    times = np.diff(first, append=len(b))
+                    learned = np.add.reduceat(trained[t].astype(np.int64), first)
+                    pairs = np.stack([np.diff(place[b[first]], prepend=0), place[a[first]], times, learned])
+                    yield _cell_row(int(cell[start]), row["block"], _pack(pairs, np.int32), _pack(t, np.int32))
+
+    return run
+
+
+def _cell_row(cell: int, block: int, pairs: bytes, texts: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"cell": [cell], "block": [block], "pairs": pa.array([pairs], pa.binary()), "texts": pa.array([texts], pa.binary())})
+
+
+def _merge_pairs(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct pairs of a cell in order (context, word, customers), and for each block its pairs' places and times."""
+    blocks = [_unpack(p, np.int32).reshape(4, -1) for p in packed]
+    keys = np.concatenate([np.cumsum(b[0], dtype=np.int64) << 32 | b[1] for b in blocks])
+    distinct, place = np.unique(keys, return_inverse=True)
+    customers = np.bincount(place, np.concatenate([b[3] for b in blocks]), len(distinct)).astype(np.int64)
+    places = np.split(place, np.cumsum([b.shape[1] for b in blocks])[:-1])
+    return np.stack([distinct >> 32, distinct & 0xFFFFFFFF, customers]), places, [b[2] for b in blocks]
+
+
+def _count_pairs(table: pa.Table) -> pa.Table:
+    pairs = _merge_pairs(table["pairs"].to_pylist())[0]
+    return pa.table({"cell": [table["cell"][0].as_py()], "pairs": pa.array([_pack(pairs[:, pairs[2] > 0])], pa.binary())})
+
+
+def _seat_rows(side: int, sweep: int, parent: Parent, seating: Seating):
+    """Seat the customers of each cell, and count the tables of its contexts and words."""
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                pairs = _unpack(row["pairs"]).reshape(3, -1)
+                if sweep < 0:
+                    tables = np.ones(pairs.shape[1], np.int64)
+                else:
+                    chances = parent.chances(*_unpack(row["words"]).reshape(2, -1), seating)
+                    tables = seat_cell(row["cell"], sweep, pairs, _unpack(row["contexts"]), chances, seating)
+                yield pa.record_batch({
+                    "axis": pa.array([CONTEXTS, WORDS], pa.int32()), "segment": list(divmod(row["cell"], side)),
+                    "data": pa.array([_pack(np.bincount(pairs[k], tables)) for k in (0, 1)], pa.binary()),
+                })
+
+    return run
+
+
+def _sum_tables(lengths: dict[int, int], sweep: int, parent: Parent, seating: Seating):
+    """Tables of all contexts of a segment; or the parent's customers for all words of one, seated anew."""
+
+    def run(table: pa.Table) -> pa.Table:
+        axis, segment = table["axis"][0].as_py(), table["segment"][0].as_py()
+        total = np.zeros(lengths[segment], np.int64)
+        for data in table["data"].to_pylist():
+            part = _unpack(data).astype(np.int64)
+            total[: len(part)] += part
+        customers = tables = 0
+        if axis == WORDS:
+            rng = np.random.default_rng((seating.seed, sweep + 1, segment, 1))
+            above = reseat(total, np.full(len(total), parent.fresh(seating)), seating.discount, rng)
+            customers, tables = int(total.sum()), int(above.sum())
+            total = np.stack([total, above])
+        return pa.table({
+            "axis": pa.array([axis], pa.int32()), "segment": [segment], "data": pa.array([_pack(total)], pa.binary()),
+            "customers": [customers], "tables": [tables],
+        })
 
     return run
 
 
-def _score_rows(frequent: np.ndarray, log_odds: np.ndarray, rare: tuple[int, int], total: int, distinct: int, seating: Seating):
-    """Scores of all documents of each block; ``rare``: tokens and words that share a dish."""
-    rare_tokens, rare_words = rare
-    spare = (seating.strength + seating.discount * rare_words) / (rare_words + 1)
+def _to_cells(segments: DataFrame, side: int) -> DataFrame:
+    """A copy of each segment's row for every cell of its contexts or words."""
+    others = F.sequence(F.lit(0), F.lit(side - 1))
+    cells = F.when(F.col("axis") == CONTEXTS, F.transform(others, lambda k: F.col("segment") * side + k)).otherwise(
+        F.transform(others, lambda k: k * side + F.col("segment"))
+    )
+    return segments.withColumn("cell", F.explode(cells))
+
+
+def _stack_sweeps(table: pa.Table) -> pa.Table:
+    """What the sweeps left for a segment, as changes from sweep to sweep, most of which are none."""
+    rows = sorted(table.to_pylist(), key=lambda r: r["sweep"])
+    data = np.stack([_unpack(r["data"]) for r in rows])
+    return pa.table({
+        "axis": pa.array([rows[0]["axis"]], pa.int32()), "segment": [rows[0]["segment"]],
+        "data": pa.array([_pack(np.diff(data, axis=0, prepend=0))], pa.binary()),
+    })
+
+
+def _score_cell(parents: list[Parent], seating: Seating):
+    """Each block's texts with what the tokens of a cell add to their scores."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = {kind: [] for kind in (CONTEXTS, WORDS, TOKENS)}
+        for row in table.to_pylist():
+            rows[row["axis"]].append(row)
+        tokens, n = sorted(rows[TOKENS], key=lambda r: r["block"]), len(parents)
+        if not tokens:
+            return pa.table({"block": pa.array([], pa.int64()), "scores": pa.array([], pa.binary())})
+        pairs, places, times = _merge_pairs([r["data"] for r in tokens])
+        (context,), (word,) = rows[CONTEXTS], rows[WORDS]
+        guests = _unpack(context["texts"])
+        opened, served = np.zeros((n + 1, len(guests)), np.int64), np.zeros((n, 2, len(_unpack(word["texts"]))), np.int64)
+        if context["data"]:
+            opened = np.cumsum(_unpack(context["data"]).reshape(n + 1, -1), axis=0)
+        if word["data"]:
+            served = np.cumsum(_unpack(word["data"]).reshape(n, -1), axis=0).reshape(served.shape)
+        scores = np.log10(cell_predictive(tokens[0]["cell"], pairs, guests, opened, served, parents, seating))
+        sums = [
+            np.bincount(_unpack(r["texts"], np.int32), np.repeat(scores[p], t))
+            for r, p, t in zip(tokens, places, times, strict=True)
+        ]
+        return pa.table({
+            "block": pa.array([r["block"] for r in tokens], pa.int64()),
+            "scores": pa.array([_pack(s, np.float64) for s in sums], pa.binary()),
+        })
+
+    return run
+
 
+def _result_rows(total: int):
     def run(batches):
         for batch in batches:
             for row in _blocks(batch):
-                codes, before = _read_block(row)
-                counts = np.zeros(len(row["words"]), np.int64)
-                counts[row["counts"].field("place").to_numpy()] = row["counts"].field("n").to_numpy()
-                dishes = _dishes(row["words"], frequent)
-                own = (np.maximum(counts - seating.discount, 0) + spare) / (seating.strength + rare_tokens)
-                own = np.where(dishes == len(frequent), np.log10(own), 0.0)
-                base = np.log10((counts + 1) / (total + distinct + 1))
-                n = len(row["sizes"])
-                text = np.repeat(np.arange(n), row["sizes"].to_numpy())
+                score = np.zeros(len(row["sizes"]))
+                for data in row["scores"].to_pylist():
+                    part = _unpack(data, np.float64)
+                    score[: len(part)] += part
                 yield pa.record_batch({
                     "doc_id": row["doc_id"], "held_out": row["held_out"], "n_tokens": row["sizes"],
-                    "n_known": np.bincount(text, counts[codes] > 0, n).astype(np.int64),
-                    "train_tokens": np.full(n, total, np.int64),
-                    "base_score": np.bincount(text, base[codes], n),
-                    "score": np.bincount(text, log_odds[dishes[before], dishes[codes]] + own[codes], n),
+                    "n_known": _unpack(row["known"]), "train_tokens": np.full(len(score), total, np.int64),
+                    "base_score": _unpack(row["base"], np.float64), "score": score,
                 })
 
     return run
@@ -200,29 +382,81 @@ def score_texts(docs: DataFrame, held_out: Column, seating: Seating | None = Non
         ),
         "word-blocks",
     )
-    seen = blocks.select(F.explode(F.arrays_zip("words", "seen")).alias("w")).where("w.seen > 0")
-    totals = stored(seen.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.seen").alias("n")), "word-counts")
-    total, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = totals.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = np.sort(np.array([r.word for r in top], np.int64))
-
-    following = (
-        blocks.select("held_out", "sizes", "codes", "words").mapInArrow(_following_rows(frequent), "cell long, n long")
-        .groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    side = max(1, math.ceil(math.sqrt(tokens / CELL_TOKENS)))
+    numbers = stored(
+        blocks.select("block", "words", "seen")
+        .mapInArrow(_word_lists(side), "segment long, block long, words array<long>, seen array<long>")
+        .groupBy("segment")
+        .applyInArrow(_number_words, "segment long, block long, places binary, counts binary, tokens long, known long, words long"),
+        "word-numbers",
+    )
+    everywhere = numbers.where("block = -1")
+    total, distinct = everywhere.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known")]).first()
+    by_block = numbers.where("block >= 0").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("segment", "places", "counts"))).alias("numbers")
     )
-    # At most one cell for each pair of frequent words comes back.
-    side = len(frequent) + 1
-    counts = np.zeros(side * side, np.int64)
-    counts[following["cell"].to_numpy()] = following["n"].to_numpy()
-    predictive = sample_predictive(counts.reshape(side, side), seating)
-
-    wanted = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    answers = (
-        wanted.join(totals, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("counts"))
+    cells = stored(
+        blocks.select("block", "held_out", "sizes", "codes").join(by_block, "block")
+        .mapInArrow(_cell_rows(side, total, distinct), "cell long, block long, pairs binary, texts binary"),
+        "word-pairs",
     )
-    rare = (total - sum(r.n for r in top), distinct - len(top))
-    scored = blocks.drop("seen").join(answers, "block", "left").withColumn("counts", F.coalesce("counts", F.expr("cast(array() AS array<struct<place: int, n: bigint>>)")))
-    return scored.mapInArrow(
-        _score_rows(frequent, np.log10(predictive).astype(np.float32), rare, total, distinct, seating),
-        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+    in_cells = cells.where("cell >= 0")
+    states, parents = _sample(in_cells, everywhere, side, distinct, seating)
+    stacked = states.groupBy("axis", "segment").applyInArrow(_stack_sweeps, "axis int, segment long, data binary")
+    # A segment that training texts don't reach has no tables.
+    guests = everywhere.select("segment", F.explode(F.array(F.lit(CONTEXTS), F.lit(WORDS))).alias("axis"), F.col("counts").alias("texts"))
+    vectors = _to_cells(guests.join(stacked, ["axis", "segment"], "left"), side)
+    scores = (
+        in_cells.select("cell", F.lit(TOKENS).alias("axis"), "block", F.col("pairs").alias("data"), "texts")
+        .unionByName(vectors.select("cell", "axis", F.lit(-1).cast("long").alias("block"), "data", "texts"))
+        .groupBy("cell").applyInArrow(_score_cell(parents, seating), "block long, scores binary")
     )
+    singles = cells.where("cell = -1").select("block", F.col("pairs").alias("known"), F.col("texts").alias("base"))
+    return (
+        blocks.select("block", "doc_id", "held_out", "sizes").join(singles, "block")
+        .join(scores.groupBy("block").agg(F.collect_list("scores").alias("scores")), "block")
+        .mapInArrow(
+            _result_rows(total),
+            f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        )
+    )
+
+
+def _sample(cells: DataFrame, everywhere: DataFrame, side: int, distinct: int, seating: Seating) -> tuple[DataFrame, list[Parent]]:
+    """Run the sweeps; returns what each sampled one needs, by segment, and the parent's totals before each."""
+    spark = cells.sparkSession
+    lengths = {r.segment: r.words for r in everywhere.select("segment", "words").collect()}
+    # Dealt out once: each sweep sends only sums to the cells.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (
+        cells.select("cell", "pairs").groupBy("cell").applyInArrow(_count_pairs, "cell long, pairs binary")
+        .repartition(parts, "cell").persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    parent, state, kept, parents = Parent(distinct, tables=distinct), None, [], []
+    last = seating.burn_in + seating.samples - 1
+    for sweep in range(-1, last + 1):
+        if sweep >= seating.burn_in:
+            parents.append(parent)
+        if state is None:
+            seated = pairs
+        else:
+            sums = _to_cells(state, side).groupBy("cell").agg(
+                *[F.max(F.when(F.col("axis") == axis, F.col("data"))).alias(name) for axis, name in ((CONTEXTS, "contexts"), (WORDS, "words"))]
+            )
+            seated = pairs.join(sums, "cell")
+        state = stored(
+            seated.mapInArrow(_seat_rows(side, sweep, parent, seating), "axis int, segment long, data binary")
+            .groupBy("axis", "segment")
+            .applyInArrow(_sum_tables(lengths, sweep, parent, seating), "axis int, segment long, data binary, customers long, tables long"),
+            "word-tables",
+        )
+        parent = Parent(distinct, *state.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("customers", "tables")]).first())
+        if sweep >= seating.burn_in - 1:
+            # The words' sums after the last sweep would serve a further one.
+            kept.append((state if sweep < last else state.where(F.col("axis") == CONTEXTS)).withColumn("sweep", F.lit(sweep)))
+    pairs.unpersist()
+    states = kept[0]
+    for more in kept[1:]:
+        states = states.unionByName(more)
+    return states.select("axis", "segment", "sweep", "data"), parents

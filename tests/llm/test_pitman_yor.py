@@ -10,19 +10,45 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from termdex.llm import pitman_yor
-from termdex.llm.pitman_yor import Seating, sample_predictive, score_texts
+from termdex.llm.pitman_yor import Parent, Seating, cell_predictive, score_texts, seat_cell
 
 
 def test_probabilities_add_up():
     counts = np.random.default_rng(1).poisson(0.7, (9, 9)) * 40
     counts[4] = 0
-    predictive = sample_predictive(counts, Seating())
-    assert np.allclose(predictive.sum(axis=1), 1)
+    seating = Seating()
+    context, word = np.indices(counts.shape).reshape(2, -1)
+    pairs, tables = np.stack([context, word, counts.ravel()]), np.minimum(counts, 1).ravel()
+    opened, served, parents = [np.bincount(context, tables).astype(int)], [], []
+    for sweep in range(seating.burn_in, seating.burn_in + seating.samples):
+        below = np.bincount(word, tables).astype(int)
+        served.append(np.stack([below, np.minimum(below, 1)]))
+        # All nine words are known, so the share of unseen ones is left over.
+        parents.append(Parent(9, int(below.sum()), int(served[-1][1].sum())))
+        tables = seat_cell(0, sweep, pairs, opened[-1], parents[-1].chances(*served[-1], seating), seating)
+        opened.append(np.bincount(context, tables).astype(int))
+    guests = counts.sum(axis=1)
+    predictive = cell_predictive(0, pairs, guests, np.array(opened), np.array(served), parents, seating).reshape(9, 9)
+    unseen = np.mean([
+        (seating.strength + seating.discount * o) * p.fresh(seating) / (seating.strength + p.customers) / (seating.strength + guests)
+        for o, p in zip(opened[1:], parents, strict=True)
+    ], axis=0)
+    assert np.allclose(predictive.sum(axis=1) + unseen, 1)
     assert (predictive > 0).all()
 
 
+def test_rare_words_predict_each_other(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "CELL_TOKENS", 500)
+    # Made-up words: 1,500 pairs, each seen three times, so no word is frequent.
+    docs = [(3 * i + k, f"left{i} right{i}") for i in range(1500) for k in range(3)]
+    docs += [(-1, "left7 right7"), (-2, "left7 right8")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    score = {r.doc_id: r.score for r in score_texts(frame, F.expr("doc_id < 0")).where("held_out").collect()}
+    assert score[-1] > score[-2] + 2
+
+
 def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(pitman_yor, "FREQUENT", 20)
+    monkeypatch.setattr(pitman_yor, "CELL_TOKENS", 2000)
     rng = random.Random(2)
     # Made-up sentences in which each word all but fixes the next.
     follow = {w: rng.sample(range(60), 3) for w in range(60)}
