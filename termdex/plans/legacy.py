@@ -18,6 +18,9 @@ and the whole index line) are written in name order instead; a diff should
 compare those lines as sets of entries.  A line whose counts do not parse
 as integers made the legacy job fail; such lines are reported with output
 ``unreadable``.
+
+:func:`build_parity` compares every stored build with the index of its files,
+entry by entry, so their order doesn't count.
 """
 
 from __future__ import annotations
@@ -30,8 +33,21 @@ from termdex.operators.index import term_frequencies
 from termdex.operators.tokenize import tokenize_keep_empty
 from termdex.plans.common import spread
 from termdex.plans.files import file_corpus
-from termdex.plans.text_indexes import COMBINED_QUERY, DOC_LIST_QUERY, LATEST_BUILD, PER_TERM_QUERY
+from termdex.plans.text_indexes import (
+    COMBINED_QUERY,
+    DOC_LIST_QUERY,
+    LATEST_BUILD,
+    PER_TERM_QUERY,
+    parsed_lines,
+    quarantine,
+)
 from termdex.sources import tables
+from termdex.sources.storage import load_postings, run_folder, save_table
+from termdex.sources.text_index import index_postings
+
+# A build's name, around the name of its corpus, and the folder that holds the corpora.
+BUILD_NAME = r"(?s)^idx-(.*)-v[0-9]+\z"
+CORPORA = "/data/corpus/"
 
 
 def java_split_keywords(keywords: str) -> list[str]:
@@ -139,12 +155,14 @@ def legacy_doc_lists(index_lines: DataFrame, keywords: str) -> DataFrame:
 def legacy_index_lines(lines: DataFrame) -> DataFrame:
     """The legacy index build's lines over a line corpus ``(doc, line)``, empty term included."""
     postings = term_frequencies(tokenize_keep_empty(lines, doc="doc", line="line"))
+    return _lines_of(postings).select(F.lit("index").alias("output"), F.col("term").alias("key"), "line")
+
+
+def _lines_of(postings: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, term, line)``: an index line for each term, entries in name order."""
     entry = F.struct(F.col("doc"), entry_text(F.col("doc"), F.col("tf")).alias("e"))
-    per_term = postings.groupBy("term").agg(F.sort_array(F.collect_list(entry)).alias("l"))
-    return per_term.select(
-        F.lit("index").alias("output"), F.col("term").alias("key"),
-        braces_line(F.col("term"), F.transform("l", lambda x: x["e"])).alias("line"),
-    )
+    per_term = postings.groupBy(*keys, "term").agg(F.sort_array(F.collect_list(entry)).alias("l"))
+    return per_term.select(*keys, "term", braces_line(F.col("term"), F.transform("l", lambda x: x["e"])).alias("line"))
 
 
 def unreadable_lines(index_lines: DataFrame) -> DataFrame:
@@ -164,3 +182,45 @@ def legacy_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(legacy_doc_lists(build, DOC_LIST_QUERY))
         .unionByName(unreadable_lines(build))
     )
+
+
+def _corpus_postings(lines: DataFrame, corpora: DataFrame) -> DataFrame:
+    """``(corpus, term, doc, tf)`` of the files in the folder of each of ``corpora``, empty term included."""
+    folders = F.split(F.substring("path", len(CORPORA) + 1, 2**31 - 1), "/")
+    # The name of a corpus may itself hold slashes, so every folder above the file is looked up.
+    above = F.transform(
+        F.slice(folders, 1, F.size(folders) - 1), lambda _, k: F.array_join(F.slice(folders, 1, k + 1), "/")
+    )
+    placed = lines.where(F.startswith("path", F.lit(CORPORA))).select(F.explode(above).alias("corpus"), "doc", "line")
+    # The corpus and the document are one key until the terms are counted.
+    keyed = placed.join(F.broadcast(corpora), "corpus").select(F.struct("corpus", "doc").alias("doc"), "line")
+    return term_frequencies(tokenize_keep_empty(keyed, doc="doc", line="line")).select("doc.corpus", "term", "doc.doc", "tf")
+
+
+def build_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare every build named ``idx-<corpus>-v<number>`` with an index of the corpus's files.
+
+    Returns ``(index_name, term, same, changed, missing, added)``: documents
+    with equal counts, with different ones, in the build only, and in the files
+    only.  Also writes the new index in the text layout, a folder for each
+    corpus, and the builds' malformed lines to a quarantine table.
+    """
+    root = run_folder(spark, "build-parity")
+    parsed = parsed_lines(spark, tables_dir).where(F.col("index_name").rlike(BUILD_NAME))
+    quarantine(parsed, f"{root}/quarantine")
+    builds = tables.index_lines(spark, tables_dir).select("index_name").distinct().where(F.col("index_name").rlike(BUILD_NAME))
+    builds = builds.withColumn("corpus", F.regexp_extract("index_name", BUILD_NAME, 1))
+
+    lines = spread(file_corpus(spark, tables_dir))
+    save_table(_corpus_postings(lines, builds.select("corpus").distinct()), f"{root}/postings")
+    new = load_postings(spark, f"{root}/postings")
+    _lines_of(new, "corpus").select("corpus", "line").write.partitionBy("corpus").text(f"{root}/index")
+
+    none = F.lit(None).cast("bigint")
+    old = index_postings(parsed, ["index_name"]).withColumnRenamed("tf", "old").withColumn("new", none)
+    now = new.join(F.broadcast(builds), "corpus").select("index_name", "term", "doc", none.alias("old"), F.col("tf").alias("new"))
+    pairs = old.unionByName(now).groupBy("index_name", "term", "doc").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return pairs.groupBy("index_name", "term").agg(
+        F.count_if(F.expr("old = new")).alias("same"), F.count_if(F.expr("old != new")).alias("changed"),
+        F.count_if(F.expr("new IS NULL")).alias("missing"), F.count_if(F.expr("old IS NULL")).alias("added"),
+    )
