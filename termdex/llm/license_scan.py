@@ -8,9 +8,35 @@ another.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+WARRANTY = (
+    " is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of"
+    " MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+)
+BSD = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    " the following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+    " following disclaimer in the documentation and/or other materials provided with the distribution.",
+]
+
+
+def _gnu(name: str, work: str, kind: str, version: str, marks: str) -> tuple[str, list[str]]:
+    """The notice of a GNU licence; ``marks`` are the two that changed with version 3."""
+    return name, [
+        f"This {work} is free software{marks[0]} you can redistribute it and/or modify it under the terms of the GNU {kind}"
+        f" as published by the Free Software Foundation{marks[1]} either version {version} of the License, or (at your"
+        " option) any later version.",
+        f"This {work}{WARRANTY}",
+    ]
+
+
 # Each rule: the licence, and the sentences that state it, in order.
 LICENSE_RULES = [
     ("MIT", ["Released under the MIT License."]),
@@ -31,22 +57,48 @@ LICENSE_RULES = [
         " compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ]),
-    ("GPL-3.0", ["This work is licensed under the GNU General Public License, version 3."]),
-    ("GPL-3.0-or-later", [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
-        " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    ]),
-    ("BSD-2-Clause", [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met:",
-        "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
-        " following disclaimer.",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
-        " following disclaimer in the documentation and/or other materials provided with the distribution.",
+    # As published, with the address in a paragraph of its own.
+    ("Apache-2.0", [
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
+        " compliance with the License.",
+        "You may obtain a copy of the License at",
+        "http://www.apache.org/licenses/LICENSE-2.0",
     ]),
+    ("GPL-3.0", ["This work is licensed under the GNU General Public License, version 3."]),
+    ("GPL-2.0", ["This work is licensed under the GNU General Public License, version 2."]),
+    *[
+        _gnu(name, work, kind, version, marks)
+        for work in ("program", "library")
+        for name, kind, version, marks in (
+            ("GPL-3.0-or-later", "General Public License", "3", ":,"),
+            ("GPL-2.0-or-later", "General Public License", "2", ";;"),
+            ("LGPL-3.0-or-later", "Lesser General Public License", "3", ":,"),
+            ("LGPL-2.1-or-later", "Lesser General Public License", "2.1", ";;"),
+        )
+    ],
+    *[
+        ("MPL-2.0", [
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            f"If a copy of the MPL was not distributed with this file, You can obtain one at {scheme}://mozilla.org/MPL/2.0/.",
+        ])
+        for scheme in ("http", "https")
+    ],
+    *[
+        ("ISC", [
+            f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        ])
+        for both in ("and", "and/or")
+    ],
+    ("BSD-2-Clause", BSD),
+    *[
+        ("BSD-3-Clause", [
+            *BSD,
+            f"Neither the name of {owner} nor the names of its contributors may be used to endorse or promote products"
+            " derived from this software without specific prior written permission.",
+        ])
+        for owner in ("the copyright holder", "the copyright owner")
+    ],
     ("CC-BY-4.0", ["Licensed under CC BY 4.0."]),
     ("CC-BY-SA-4.0", ["Licensed under CC BY-SA 4.0."]),
     ("CC-BY-NC-4.0", ["Licensed under CC BY-NC 4.0."]),
@@ -55,9 +107,10 @@ LICENSE_RULES = [
 ]
 
 # A sentence ends at a line end, or at its closing mark before white space.  A
-# line end inside a sentence (a wrapped notice) is joined first.
+# line end inside a sentence (a wrapped notice) is joined first, also before an
+# indented line, or one that starts with a capitalised word from within a rule.
 SENTENCE_END = r"(?<=[.:;!?])[\s]+|\n+"
-WRAPPED = r"(?<=[\p{L},)\"])\n(?=[a-z(\"])"
+WRAPPED = r"(?<=[\p{L},)\"])[ \t]*\r?\n[ \t]*(?=[a-z(\"]%s)"
 
 
 def _normal(sentence: str) -> str:
@@ -65,6 +118,18 @@ def _normal(sentence: str) -> str:
     return " ".join(kept.split())
 
 
+def _cut(sentences: list[str]) -> list[str]:
+    """A rule's sentences, cut where those of a text are."""
+    return [n for s in sentences for n in map(_normal, re.split(SENTENCE_END, s)) if n]
+
+
+def _wrapped(rules) -> str:
+    sentences = [s for _, rule in rules for s in rule]
+    inside = {w for s in sentences for w in re.findall(r"(?<= )[A-Z][A-Za-z]+", s)}
+    inside -= {s.split()[0] for s in sentences}
+    return WRAPPED % (rf"|(?:{'|'.join(sorted(inside))})\b" if inside else "")
+
+
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules=None) -> DataFrame:
     """Licences stated in each text: ``(id_column, license, sentences, n_found)``.
 
@@ -76,11 +141,12 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``docs`` are ignored.
     """
     rules = LICENSE_RULES if rules is None else rules
-    known = list(dict.fromkeys(_normal(s) for _, sentences in rules for s in sentences))
+    cut = [(name, _cut(sentences)) for name, sentences in rules]
+    known = list(dict.fromkeys(s for _, sentences in cut for s in sentences))
     number = F.create_map(*[F.lit(x) for k, s in enumerate(known) for x in (s, k)])
     found = (
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .select("id", F.split(F.regexp_replace("text", WRAPPED, " "), SENTENCE_END).alias("sentences"))
+        .select("id", F.split(F.regexp_replace("text", _wrapped(rules), " "), SENTENCE_END).alias("sentences"))
         .select(
             "id",
             F.transform(
@@ -93,8 +159,11 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     # Every number is fenced on both sides, so that no number matches within another.
     chain = F.array_join(F.transform("sentences", lambda x: F.concat(F.lit("<"), number[x.s].cast("string"), F.lit(">"))), "")
     by_license: dict[str, list[str]] = {}
-    for name, sentences in rules:
-        by_license.setdefault(name, []).append("".join(f"<{known.index(_normal(s))}>" for s in sentences))
+    chains = [(name, "".join(f"<{known.index(s)}>" for s in sentences)) for name, sentences in cut]
+    for name, own in chains:
+        # A text that goes on as another licence does states that one only.
+        longer = {c[len(own) :] for other, c in chains if other != name and c.startswith(own) and c != own}
+        by_license.setdefault(name, []).append(own + "".join(f"(?!{c})" for c in sorted(longer)))
     counts = [
         F.struct(F.lit(name).alias("license"), F.regexp_count("chain", F.lit("|".join(chains))).alias("n_found"))
         for name, chains in by_license.items()

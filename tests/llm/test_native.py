@@ -69,3 +69,65 @@ def test_licenses(spark):
         (7, "all-rights-reserved", [0, 1], 2), (8, "Apache-2.0", [0, 1], 1), (8, "CC-BY-NC-4.0", [0, 1], 1),
     ]
     assert scan_licenses(frame.limit(0)).collect() == []
+
+
+def test_published_notices(spark):
+    gnu = """    This {0} is free software{3} you can redistribute it and/or modify
+    it under the terms of the GNU {1} as published by
+    the Free Software Foundation{4} either version {2} of the License, or
+    (at your option) any later version.
+
+    This {0} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {1} for more details.
+"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    notices = {
+        "Apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+""",
+        "GPL-3.0-or-later": gnu.format("program", "General Public License", "3", ":", ","),
+        "GPL-2.0-or-later": gnu.format("program", "General Public License", "2", ";", ";"),
+        "LGPL-2.1-or-later": gnu.format("library", "Lesser General Public License", "2.1", ";", ";"),
+        "LGPL-3.0-or-later": gnu.format("library", "Lesser General Public License", "3", ":", ","),
+        "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""",
+    }
+    frame = spark.createDataFrame(list(notices.items()), "doc_id string, text string")
+    got = sorted((r.doc_id, r.license, r.n_found) for r in scan_licenses(frame).collect())
+    assert got == sorted((name, name, 1) for name in notices)
