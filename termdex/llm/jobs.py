@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from termdex.llm import (
     benchmark_overlap,
     byte_pairs,
+    chat_format,
+    fill_in_middle,
     grade_model,
     license_scan,
     page_text,
     piece_counts,
     pitman_yor,
     quality_rules,
+    repeated_runs,
     shingle_join,
     token_store,
 )
@@ -101,3 +104,42 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likelihood of every document under a language model that learns from six sevenths of them."""
     held_out = F.expr("crc32(coalesce(cast(doc_id AS string), '')) % 7 = 2")
     return pitman_yor.score_texts(_documents(spark, tables_dir), held_out)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, read them back, and digest their turns and what is learned from."""
+    chats = chat_format.format_conversations(conversations)
+    read = chats.select(
+        "conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"),
+        chat_format.learned_text(F.col("parts")).alias("learned"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def document_infills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, restore it, and digest both texts."""
+    rearranged = fill_in_middle.fill_in_middle(_documents(spark, tables_dir), fill_in_middle.Cuts(seed=7))
+    return fill_in_middle.restore(rearranged).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its most repetitive run, and digests of all runs and of the text without their repeats."""
+    found = repeated_runs.collapse_runs(docs)
+    # Equal ratios are equal doubles, as the division is rounded correctly.
+    ranked = F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("k"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")
+    ))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    best = found.withColumn("best", F.array_min(ranked))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
