@@ -23,7 +23,7 @@ STRIPE_BYTES = 32 << 20
 ROWS_PER_INDEX_ENTRY = 1000
 # Words whose ids a Python worker remembers between batches.
 REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 20_000
+WORDS_PER_CALL = 2_000
 
 
 @lru_cache(maxsize=1)
@@ -42,18 +42,26 @@ class WordEncoder:
 
     For tokenizers that never join characters across white space: there, the
     ids of a text are those of its words in order, and a word is encoded once
-    however often it occurs.
+    per batch of texts.  Words that a batch holds more than once are remembered
+    for the next ones; most others never return.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, words: list[str]) -> list[bytes]:
+    def __call__(self, words: list[str], times: np.ndarray) -> list[bytes]:
+        """The ids of each of the distinct ``words``, which occur ``times`` times."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         known = self.known
-        new = [w for w in words if w not in known]
+        fresh = self._encode([w for w in words if w not in known])
+        ids = [known[w] if w in known else fresh[w] for w in words]
+        known.update((words[k], ids[k]) for k in np.flatnonzero(times > 1))
+        return ids
+
+    def _encode(self, new: list[str]) -> dict[str, bytes]:
+        found = {}
         for start in range(0, len(new), WORDS_PER_CALL):
             some = new[start : start + WORDS_PER_CALL]
             encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
@@ -62,8 +70,8 @@ class WordEncoder:
             words_at = np.cumsum([0] + [len(w) + 1 for w in some])
             cuts = np.searchsorted(begins, words_at)
             data = ids.tobytes()
-            known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(some, cuts[:-1], cuts[1:], strict=True))
-        return [known[w] for w in words]
+            found.update((w, data[4 * a : 4 * b]) for w, a, b in zip(some, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+        return found
 
 
 def _token_rows(definition: str, end_id: int):
@@ -72,7 +80,8 @@ def _token_rows(definition: str, end_id: int):
         for batch in batches:
             for part in slices(batch, "text", 16_000_000):
                 coded = code_words(part.column("text"), lower=False)
-                ids = pa.array(encode(coded.words.to_pylist()), pa.binary())
+                times = np.bincount(coded.codes, minlength=len(coded.words))
+                ids = pa.array(encode(coded.words.to_pylist(), times), pa.binary())
                 bounds, data = gather(ids, coded.codes, coded.offsets)
                 ends = bounds[1:] // 4
                 tokens = np.insert(np.frombuffer(data, "<i4", bounds[-1] // 4), ends, end_id)
@@ -117,13 +126,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Stored documents ``(doc_id, start, n_tokens, tokens)``.
 
     ``start`` is the number of ids in all documents before this one.  It comes
-    from the sizes of the files' shards, a column read without the ids.
+    from the sizes of the files' shards, a column read without the ids.  There
+    is one such size per task that wrote, few enough to go to every reader.
     """
     stored = spark.read.orc(path)
     sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return stored.join(starts, "shard").select(
+    return stored.join(F.broadcast(starts), "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "tokens"
     )
 
