@@ -11,8 +11,13 @@ Contexts and words are dealt into segments by their hashes, and each pair of
 segments is a cell with the word pairs between them.  So a frequent context is
 spread over many cells, as is a frequent word.  In a sweep every cell seats its
 own customers; then the tables are summed for each context and for each word,
-and the sums go back to the cells.  The number of cells grows with the corpus,
-not their size.
+and the sums go back to the cells.  A cell gets each pair once from a block of
+texts, however often it occurs there, and returns one score for it.  The number
+of cells grows with the corpus, not their size.
+
+As all words of a context are seated at once, each sees the tables of the sweep
+before, its own too.  That opens some tables too many where the language has only
+a few words; from a few hundred on, scores are close to those of seating one by one.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termdex.llm.store import stored
+from termdex.llm.store import discard, kept, release_shuffles, stored
 from termdex.llm.words import code_words, slices
 
 # Tokens in one cell, on average.
@@ -116,13 +121,30 @@ def cell_predictive(
 
 
 def _pack(values: np.ndarray, kind: type = np.int64) -> bytes:
-    raw = np.ascontiguousarray(values, kind).tobytes()
+    """The values compressed: first the lowest byte of each, then the next, as high bytes are mostly alike."""
+    width = np.dtype(kind).itemsize
+    raw = np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, width).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b"", kind)
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b"", np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, -1).T).reshape(-1).view(kind)
+
+
+def _pack_changes(rows: np.ndarray) -> bytes:
+    """What changes from row to row, which is little: the gaps between changed places, and the changes."""
+    changes = np.diff(rows, axis=0, prepend=0).ravel()
+    places = np.flatnonzero(changes)
+    return _pack(np.stack([np.diff(places, prepend=0), changes[places]]))
+
+
+def _unpack_changes(data: bytes, rows: int, width: int) -> np.ndarray:
+    gaps, changes = _unpack(data).reshape(2, -1)
+    flat = np.zeros(rows * width, np.int64)
+    flat[np.cumsum(gaps)] = changes
+    return np.cumsum(flat.reshape(rows, width), axis=0)
 
 
 def _block_rows(batches):
@@ -196,7 +218,10 @@ def _number_words(table: pa.Table) -> pa.Table:
 
 
 def _cell_rows(side: int, total: int, distinct: int):
-    """The tokens of each block by cell; cell -1 has each text's known words and score under single words."""
+    """The word pairs of each block by cell, and which texts they occur in; cell -1 has what is known of each text.
+
+    That is its id and size, its known words, and its score under single words.
+    """
 
     def run(batches):
         for batch in batches:
@@ -208,10 +233,14 @@ def _cell_rows(side: int, total: int, distinct: int):
                 codes, sizes = _unpack(row["codes"], np.int32), row["sizes"].to_numpy()
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 base = np.log10((counts + 1) / (total + distinct + 1))
-                yield _cell_row(
-                    -1, row["block"], _pack(np.bincount(text, counts[codes] > 0, len(sizes))),
-                    _pack(np.bincount(text, base[codes], len(sizes)), np.float64),
-                )
+                one = pa.array([0, len(sizes)], pa.int32())
+                yield pa.record_batch({
+                    **_cell_row(-1, row["block"]),
+                    "doc_id": pa.ListArray.from_arrays(one, row["doc_id"]), "held_out": pa.ListArray.from_arrays(one, row["held_out"]),
+                    "sizes": pa.array([sizes], pa.list_(pa.int64())),
+                    "known": pa.array([np.bincount(text, counts[codes] > 0, len(sizes)).astype(np.int64)], pa.list_(pa.int64())),
+                    "base": pa.array([np.bincount(text, base[codes], len(sizes))], pa.list_(pa.float64())),
+                })
                 # A text starts after an end.
                 before = np.concatenate(([len(place) - 1], codes[:-1])).astype(np.int64)
                 trained = ~row["held_out"].to_numpy(zero_copy_only=False)
@@ -226,24 +255,33 @@ def _cell_rows(side: int, total: int, distinct: int):
                     first = np.flatnonzero((np.diff(b, prepend=-1) != 0) | (np.diff(a, prepend=-1) != 0))
                     times = np.diff(first, append=len(b))
                     learned = np.add.reduceat(trained[t].astype(np.int64), first)
-                    pairs = np.stack([np.diff(place[b[first]], prepend=0), place[a[first]], times, learned])
-                    yield _cell_row(int(cell[start]), row["block"], _pack(pairs, np.int32), _pack(t, np.int32))
+                    pairs = np.stack([np.diff(place[b[first]], prepend=0), place[a[first]], learned])
+                    nothing = {name: pa.nulls(1, pa.list_(kind)) for name, kind in (
+                        ("doc_id", row["doc_id"].type), ("held_out", pa.bool_()), ("sizes", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
+                    )}
+                    yield pa.record_batch(
+                        _cell_row(int(cell[start]), row["block"], _pack(pairs, np.int32), _pack(times, np.int32), _pack(t, np.int32)) | nothing
+                    )
 
     return run
 
 
-def _cell_row(cell: int, block: int, pairs: bytes, texts: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"cell": [cell], "block": [block], "pairs": pa.array([pairs], pa.binary()), "texts": pa.array([texts], pa.binary())})
+def _cell_row(cell: int, block: int, *packed: bytes) -> dict:
+    pairs, times, texts = packed or (None, None, None)
+    return {
+        "cell": pa.array([cell], pa.int64()), "block": pa.array([block], pa.int64()), "pairs": pa.array([pairs], pa.binary()),
+        "times": pa.array([times], pa.binary()), "texts": pa.array([texts], pa.binary()),
+    }
 
 
-def _merge_pairs(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Distinct pairs of a cell in order (context, word, customers), and for each block its pairs' places and times."""
-    blocks = [_unpack(p, np.int32).reshape(4, -1) for p in packed]
+def _merge_pairs(packed: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct pairs of a cell in order (context, word, customers), and for each block its pairs' places among them."""
+    blocks = [_unpack(p, np.int32).reshape(3, -1) for p in packed]
     keys = np.concatenate([np.cumsum(b[0], dtype=np.int64) << 32 | b[1] for b in blocks])
     distinct, place = np.unique(keys, return_inverse=True)
-    customers = np.bincount(place, np.concatenate([b[3] for b in blocks]), len(distinct)).astype(np.int64)
+    customers = np.bincount(place, np.concatenate([b[2] for b in blocks]), len(distinct)).astype(np.int64)
     places = np.split(place, np.cumsum([b.shape[1] for b in blocks])[:-1])
-    return np.stack([distinct >> 32, distinct & 0xFFFFFFFF, customers]), places, [b[2] for b in blocks]
+    return np.stack([distinct >> 32, distinct & 0xFFFFFFFF, customers]), places
 
 
 def _count_pairs(table: pa.Table) -> pa.Table:
@@ -304,17 +342,17 @@ def _to_cells(segments: DataFrame, side: int) -> DataFrame:
 
 
 def _stack_sweeps(table: pa.Table) -> pa.Table:
-    """What the sweeps left for a segment, as changes from sweep to sweep, most of which are none."""
+    """What the sweeps left for a segment, as changes from sweep to sweep."""
     rows = sorted(table.to_pylist(), key=lambda r: r["sweep"])
     data = np.stack([_unpack(r["data"]) for r in rows])
     return pa.table({
         "axis": pa.array([rows[0]["axis"]], pa.int32()), "segment": [rows[0]["segment"]],
-        "data": pa.array([_pack(np.diff(data, axis=0, prepend=0))], pa.binary()),
+        "data": pa.array([_pack_changes(data)], pa.binary()),
     })
 
 
 def _score_cell(parents: list[Parent], seating: Seating):
-    """Each block's texts with what the tokens of a cell add to their scores."""
+    """The score of each pair that a block has in a cell."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = {kind: [] for kind in (CONTEXTS, WORDS, TOKENS)}
@@ -322,28 +360,33 @@ def _score_cell(parents: list[Parent], seating: Seating):
             rows[row["axis"]].append(row)
         tokens, n = sorted(rows[TOKENS], key=lambda r: r["block"]), len(parents)
         if not tokens:
-            return pa.table({"block": pa.array([], pa.int64()), "scores": pa.array([], pa.binary())})
-        pairs, places, times = _merge_pairs([r["data"] for r in tokens])
+            return pa.table({"cell": pa.array([], pa.int64()), "block": pa.array([], pa.int64()), "scores": pa.array([], pa.binary())})
+        pairs, places = _merge_pairs([r["data"] for r in tokens])
         (context,), (word,) = rows[CONTEXTS], rows[WORDS]
         guests = _unpack(context["texts"])
         opened, served = np.zeros((n + 1, len(guests)), np.int64), np.zeros((n, 2, len(_unpack(word["texts"]))), np.int64)
         if context["data"]:
-            opened = np.cumsum(_unpack(context["data"]).reshape(n + 1, -1), axis=0)
+            opened = _unpack_changes(context["data"], n + 1, len(guests))
         if word["data"]:
-            served = np.cumsum(_unpack(word["data"]).reshape(n, -1), axis=0).reshape(served.shape)
+            served = _unpack_changes(word["data"], n, served[0].size).reshape(served.shape)
         scores = np.log10(cell_predictive(tokens[0]["cell"], pairs, guests, opened, served, parents, seating))
-        sums = [
-            np.bincount(_unpack(r["texts"], np.int32), np.repeat(scores[p], t))
-            for r, p, t in zip(tokens, places, times, strict=True)
-        ]
         return pa.table({
-            "block": pa.array([r["block"] for r in tokens], pa.int64()),
-            "scores": pa.array([_pack(s, np.float64) for s in sums], pa.binary()),
+            "cell": pa.array([r["cell"] for r in tokens], pa.int64()), "block": pa.array([r["block"] for r in tokens], pa.int64()),
+            "scores": pa.array([_pack(scores[p], np.float32) for p in places], pa.binary()),
         })
 
     return run
 
 
+def _sum_scores(batches):
+    """What the pairs of a cell add to the scores of a block's texts."""
+    for batch in batches:
+        for row in _blocks(batch):
+            scores = np.repeat(_unpack(row["scores"], np.float32), _unpack(row["times"], np.int32))
+            sums = np.bincount(_unpack(row["texts"], np.int32), scores)
+            yield pa.record_batch({"block": [row["block"]], "scores": pa.array([_pack(sums, np.float64)], pa.binary())})
+
+
 def _result_rows(total: int):
     def run(batches):
         for batch in batches:
@@ -354,8 +397,8 @@ def _result_rows(total: int):
                     score[: len(part)] += part
                 yield pa.record_batch({
                     "doc_id": row["doc_id"], "held_out": row["held_out"], "n_tokens": row["sizes"],
-                    "n_known": _unpack(row["known"]), "train_tokens": np.full(len(score), total, np.int64),
-                    "base_score": _unpack(row["base"], np.float64), "score": score,
+                    "n_known": row["known"], "train_tokens": np.full(len(score), total, np.int64),
+                    "base_score": row["base"], "score": score,
                 })
 
     return run
@@ -374,7 +417,8 @@ def score_texts(docs: DataFrame, held_out: Column, seating: Seating | None = Non
     """
     seating = seating or Seating()
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = stored(
+    spark = docs.sparkSession
+    blocks_path, blocks = kept(
         docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
             _block_rows,
             f"block long, doc_id array<{id_type}>, held_out array<boolean>, sizes array<long>, codes binary,"
@@ -397,10 +441,16 @@ def score_texts(docs: DataFrame, held_out: Column, seating: Seating | None = Non
         F.sort_array(F.collect_list(F.struct("segment", "places", "counts"))).alias("numbers")
     )
     cells = stored(
-        blocks.select("block", "held_out", "sizes", "codes").join(by_block, "block")
-        .mapInArrow(_cell_rows(side, total, distinct), "cell long, block long, pairs binary, texts binary"),
+        blocks.select("block", "doc_id", "held_out", "sizes", "codes").join(by_block, "block")
+        .mapInArrow(
+            _cell_rows(side, total, distinct),
+            "cell long, block long, pairs binary, times binary, texts binary,"
+            f" doc_id array<{id_type}>, held_out array<boolean>, sizes array<long>, known array<long>, base array<double>",
+        ),
         "word-pairs",
     )
+    del blocks, by_block
+    discard(spark, blocks_path)
     in_cells = cells.where("cell >= 0")
     states, parents = _sample(in_cells, everywhere, side, distinct, seating)
     stacked = states.groupBy("axis", "segment").applyInArrow(_stack_sweeps, "axis int, segment long, data binary")
@@ -408,14 +458,14 @@ def score_texts(docs: DataFrame, held_out: Column, seating: Seating | None = Non
     guests = everywhere.select("segment", F.explode(F.array(F.lit(CONTEXTS), F.lit(WORDS))).alias("axis"), F.col("counts").alias("texts"))
     vectors = _to_cells(guests.join(stacked, ["axis", "segment"], "left"), side)
     scores = (
-        in_cells.select("cell", F.lit(TOKENS).alias("axis"), "block", F.col("pairs").alias("data"), "texts")
+        in_cells.select("cell", F.lit(TOKENS).alias("axis"), "block", F.col("pairs").alias("data"), F.lit(None).cast("binary").alias("texts"))
         .unionByName(vectors.select("cell", "axis", F.lit(-1).cast("long").alias("block"), "data", "texts"))
-        .groupBy("cell").applyInArrow(_score_cell(parents, seating), "block long, scores binary")
+        .groupBy("cell").applyInArrow(_score_cell(parents, seating), "cell long, block long, scores binary")
     )
-    singles = cells.where("cell = -1").select("block", F.col("pairs").alias("known"), F.col("texts").alias("base"))
+    sums = in_cells.select("cell", "block", "times", "texts").join(scores, ["cell", "block"]).mapInArrow(_sum_scores, "block long, scores binary")
     return (
-        blocks.select("block", "doc_id", "held_out", "sizes").join(singles, "block")
-        .join(scores.groupBy("block").agg(F.collect_list("scores").alias("scores")), "block")
+        cells.where("cell = -1").select("block", "doc_id", "held_out", "sizes", "known", "base")
+        .join(sums.groupBy("block").agg(F.collect_list("scores").alias("scores")), "block")
         .mapInArrow(
             _result_rows(total),
             f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
@@ -433,7 +483,7 @@ def _sample(cells: DataFrame, everywhere: DataFrame, side: int, distinct: int, s
         cells.select("cell", "pairs").groupBy("cell").applyInArrow(_count_pairs, "cell long, pairs binary")
         .repartition(parts, "cell").persist(StorageLevel.MEMORY_AND_DISK)
     )
-    parent, state, kept, parents = Parent(distinct, tables=distinct), None, [], []
+    parent, state, sampled, parents = Parent(distinct, tables=distinct), None, [], []
     last = seating.burn_in + seating.samples - 1
     for sweep in range(-1, last + 1):
         if sweep >= seating.burn_in:
@@ -454,9 +504,11 @@ def _sample(cells: DataFrame, everywhere: DataFrame, side: int, distinct: int, s
         parent = Parent(distinct, *state.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("customers", "tables")]).first())
         if sweep >= seating.burn_in - 1:
             # The words' sums after the last sweep would serve a further one.
-            kept.append((state if sweep < last else state.where(F.col("axis") == CONTEXTS)).withColumn("sweep", F.lit(sweep)))
+            sampled.append((state if sweep < last else state.where(F.col("axis") == CONTEXTS)).withColumn("sweep", F.lit(sweep)))
     pairs.unpersist()
-    states = kept[0]
-    for more in kept[1:]:
+    del pairs, seated
+    release_shuffles(spark)
+    states = sampled[0]
+    for more in sampled[1:]:
         states = states.unionByName(more)
     return states.select("axis", "segment", "sweep", "data"), parents

@@ -88,3 +88,81 @@ def test_empty_table_and_nothing_to_learn_from(spark):
     (row,) = score_texts(frame, F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
     assert math.isfinite(row.score)
+
+
+def _plain_scores(texts, seating, sweeps, rng):
+    """log10 probability of each text by a sampler that takes out and seats one customer at a time."""
+    d, strength = seating.discount, seating.strength
+    words = {w for t in texts for w in t}
+    pairs = [(a, b) for t in texts for a, b in zip([t[-1], *t], t, strict=False)]
+    tables, parent = collections.defaultdict(lambda: collections.defaultdict(list)), collections.defaultdict(list)
+
+    def chance(room, word, below):
+        mine = room.get(word, [])
+        return (sum(mine) - d * len(mine) + (strength + d * sum(map(len, room.values()))) * below) / (strength + sum(map(sum, room.values())))
+
+    def above(word):
+        return chance(parent, word, 1 / (len(words) + 1))
+
+    def sit(room, word, below):
+        """Seat one customer; true if they opened a table."""
+        mine, new = room[word], (strength + d * sum(map(len, room.values()))) * below
+        weights = [n - d for n in mine] + [new]
+        k = rng.choices(range(len(weights)), weights)[0]
+        mine[k:k + 1] = [(mine[k] if k < len(mine) else 0) + 1]
+        return weights[k] == new and k == len(weights) - 1
+
+    def leave(room, word):
+        """Take out one customer; true if their table closed."""
+        mine = room[word]
+        k = rng.choices(range(len(mine)), mine)[0]
+        mine[k] -= 1
+        if mine[k] == 0:
+            del mine[k]
+            return True
+        return False
+
+    total = collections.Counter()
+    for sweep in range(sweeps):
+        for a, b in pairs:
+            if sweep and leave(tables[a], b):
+                leave(parent, b)
+            if sit(tables[a], b, above(b)):
+                sit(parent, b, 1 / (len(words) + 1))
+        if sweep >= sweeps // 2:
+            for a, b in set(pairs):
+                total[a, b] += chance(tables[a], b, above(b)) / (sweeps - sweeps // 2)
+    return [sum(math.log10(total[p]) for p in zip([t[-1], *t], t, strict=False)) for t in texts]
+
+
+def test_close_to_a_sampler_that_seats_one_by_one(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(40):
+        word, text = 0, []
+        for _ in range(rng.randrange(5, 30)):
+            word = rng.choice([word + 1, word + 1, word + 2, rng.randrange(200)]) % 200
+            text.append(f"w{word}")
+        texts.append(text)
+    seating = Seating(burn_in=10, samples=20)
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(frame, F.lit(False), seating).collect()}
+    want = _plain_scores([[*t, "\n"] for t in texts], seating, 60, rng)
+    for i, score in enumerate(want):
+        assert math.isclose(got[i], score, rel_tol=0.05), (i, got[i], score)
+
+
+def test_a_frequent_pair_takes_no_more_room(spark, monkeypatch):
+    sizes, stored = [], pitman_yor.stored
+
+    def watch(df, job):
+        frame = stored(df, job)
+        if job == "word-pairs":
+            sizes.append(sum(len(pitman_yor._unpack(r.pairs, np.int32)) for r in frame.where("cell >= 0").collect()))
+        return frame
+
+    monkeypatch.setattr(pitman_yor, "stored", watch)
+    for times in (5, 50_000):
+        frame = spark.createDataFrame([(1, "of the " * times), (2, "one of the others")], "doc_id long, text string").coalesce(1)
+        assert score_texts(frame, F.lit(False), Seating(burn_in=1, samples=1)).count() == 2
+    assert sizes[0] == sizes[1]
