@@ -59,13 +59,27 @@ def ordinal_rank(
     position over all rows.  ``kind`` is the column's type; ranks that may pass
     two billion need ``bigint``.
     """
+    return _accumulate(df, keys, order, F.row_number(), name, partitions, kind)
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value``, which is never negative, over a group's rows up to this one.
+
+    Groups and order are those of :func:`ordinal_rank`, and large groups are shared by many tasks alike.
+    """
+    return _accumulate(df, keys, order, F.sum(value), name, None, "bigint")
+
+
+def _accumulate(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], total: Column, name: str, partitions: int | None, kind: str
+) -> DataFrame:
     n = _partitions(df, partitions)
     key_cols = [F.col(k) for k in keys]
     ranged = df.repartitionByRange(n, *key_cols, *order).withColumn(
         _PART, F.spark_partition_id()
     )
     local_window = Window.partitionBy(_PART, *keys).orderBy(*order)
-    numbered = materialize(ranged.withColumn(_LOCAL, F.row_number().over(local_window)))
+    numbered = materialize(ranged.withColumn(_LOCAL, total.over(local_window)))
 
     slices = numbered.groupBy(_PART, *keys).agg(F.max(_LOCAL).alias(_ROWS))
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()

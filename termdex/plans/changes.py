@@ -64,5 +64,5 @@ def daily_index_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     The index stays in the job's folder: a later run, or one after a stop,
     applies only the days that are missing.
     """
-    index = StoredIndex(spark, job_folder(spark, "daily-index", tables_dir))
+    index = StoredIndex(spark, job_folder(spark, "daily-sizes", tables_dir))
     return apply_by_day(index, _feed(spark, tables_dir))

@@ -206,7 +206,7 @@ def export_doc_list_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_and_reimport_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the index in the text layout, read it back and parse it to postings."""
     target = run_folder(spark, "text-index")
-    export_index(postings(spark, tables_dir), target, shards=INDEX_SHARDS)
+    export_index(postings(spark, tables_dir), target)
     back = import_index(spark, target)
     return back.select("term", F.col("doc").cast("bigint").alias("doc"), "tf")
 

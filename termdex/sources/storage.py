@@ -132,8 +132,18 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def save_postings(postings: DataFrame, path: str) -> None:
-    """Store flat postings ``(term, doc, tf)`` as Parquet, replacing earlier output."""
-    save_table(postings.select("term", "doc", "tf"), path)
+    """Store flat postings ``(term, doc, tf)`` as Parquet, replacing earlier output.
+
+    Files cover ascending ranges of terms and are sorted inside, so a keyword
+    search skips all files and row groups but those that hold its terms.  A
+    frequent term may span several files.
+    """
+    save_table(sorted_by(postings.select("term", "doc", "tf"), "term", "doc"), path)
+
+
+def sorted_by(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` cut into ascending ranges of ``columns``, as many as its size needs, each sorted."""
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
 def load_postings(spark: SparkSession, path: str) -> DataFrame:

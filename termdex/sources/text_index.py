@@ -41,13 +41,12 @@ def index_text_lines(postings: DataFrame) -> DataFrame:
 def export_index(postings: DataFrame, path: str, shards: int | None = None) -> None:
     """Write the index as text, one line per term, in term-sorted shards.
 
-    With ``shards`` the lines are range-partitioned on the term into exactly
-    that many ordered files; a term lives in one shard.
+    Each shard is a file with a range of terms, so a term lives in one shard.
+    There are as many as the size of the index needs, or exactly ``shards``.
     """
     lines = index_text_lines(postings)
-    if shards:
-        lines = lines.repartitionByRange(shards, "term")
-    save_text(lines.sortWithinPartitions("term"), path)
+    ranges = lines.repartitionByRange(shards, "term") if shards else lines.repartitionByRange("term")
+    save_text(ranges.sortWithinPartitions("term"), path)
 
 
 def parse_index_lines(lines: DataFrame, line: str = "line") -> DataFrame:

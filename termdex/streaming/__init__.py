@@ -2,5 +2,6 @@
 
 from termdex.streaming.indexing import ChangeFeedIndex, FileIngest
 from termdex.streaming.searching import RequestStream, StandingSearch
+from termdex.streaming.trends import KeywordTrends
 
-__all__ = ["ChangeFeedIndex", "FileIngest", "RequestStream", "StandingSearch"]
+__all__ = ["ChangeFeedIndex", "FileIngest", "KeywordTrends", "RequestStream", "StandingSearch"]

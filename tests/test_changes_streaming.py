@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from termdex.operators.changes import StoredIndex, apply_by_day, invalid_changes, live_documents
 from termdex.operators.index import build_postings
-from termdex.streaming import ChangeFeedIndex, FileIngest, StandingSearch
+from termdex.streaming import ChangeFeedIndex, FileIngest, KeywordTrends, StandingSearch
 
 from conftest import rows
 
@@ -106,6 +106,21 @@ def test_daily_run_goes_on_behind_the_last_day(spark, scratch):
     assert rows(at_once.postings()) == rows(index.postings())
 
 
+def test_a_day_is_completed_by_the_next_daily_run(spark, scratch):
+    # Made-up records of one evening, after a first run in the afternoon.
+    evening = [(21, 50, 1, "upsert", day(5), day(5, 20), "en", None, "late late news"),
+               (22, 30, 9, "delete", day(5), day(5, 22), None, None, None)]
+    feed = spark.createDataFrame([*FEED, (20, 10, 4, "upsert", day(5), day(5, 15), "en", None, "noon"), *evening], CHANGE_SCHEMA)
+    in_two, at_once = (StoredIndex(spark, os.path.join(scratch, name)) for name in ("in-two", "at-once"))
+    apply_by_day(in_two, feed.where("captured_at < '2026-03-05 16:00:00'"))
+    assert rows(apply_by_day(in_two, feed)) == rows(apply_by_day(at_once, feed))
+    assert rows(in_two.postings()) == rows(at_once.postings()) == rows(build_postings(
+        live_documents(feed).selectExpr("doc_id AS doc", "body AS text")))
+    before = in_two.commits().count()
+    assert rows(apply_by_day(in_two, feed)) == rows(apply_by_day(at_once, feed))
+    assert in_two.commits().count() == before
+
+
 def _land(spark, data, schema, folder):
     spark.createDataFrame(data, schema).coalesce(1).write.parquet(folder)
 
@@ -145,3 +160,59 @@ def test_change_feed_stream_and_standing_search(spark, scratch):
     alerts = StandingSearch(spark, os.path.join(scratch, "alerts"))
     alerts.run(os.path.join(landing, "*"), lists, 1)
     assert rows(alerts.results(), "change_id", "list_id", "score") == [(1, 2, 1), (2, 1, 4)]
+
+
+def test_compaction_at_any_time_gives_the_same_base(spark, scratch, monkeypatch):
+    # Made-up lines of three days; the second day arrives in two parts.
+    parts = [
+        [("/c/x", 0, "one two", day(1), day(1)), ("/c/y", 0, "one", day(1), day(1))],
+        [("/c/x", 8, "one", day(1), day(2, 5))],
+        [("/c/x", 12, "one one", day(1), day(2, 9)), ("/c/x", 0, "one two", day(1), day(2, 9))],
+        [("/c/x", 20, "two", day(1), day(3))],
+    ]
+    want = [("one", "x", 4, 2), ("one", "y", 1, 1), ("two", "x", 2, 2)]
+    for name, compact_after in (("every", {0, 1, 2, 3}), ("some", {1, 3}), ("last", {3})):
+        job, landing = FileIngest(spark, os.path.join(scratch, name)), os.path.join(scratch, f"{name}-landing")
+        for k, part in enumerate(parts):
+            _land(spark, part, FILE_SCHEMA, os.path.join(landing, f"b{k}"))
+            job.run(os.path.join(landing, "*"), 1)
+            before = rows(job.postings())
+            if k in compact_after:
+                job.compact()
+            assert rows(job.postings()) == before
+        assert rows(job.base()) == want
+        assert job.compact() == job.compact() and rows(job.base()) == want
+
+    # A compaction that stops before its base is recorded changes nothing, nor does a wrong base.
+    _land(spark, [("/c/z", 0, "new", day(4), day(4))], FILE_SCHEMA, os.path.join(landing, "b9"))
+    job.run(os.path.join(landing, "*"), 1)
+    merged = FileIngest._merged
+    monkeypatch.setattr(FileIngest, "_merged", lambda self, last=None: merged(self, last).where("term <> 'two'"))
+    with pytest.raises(ValueError, match="two"):
+        job.compact()
+    monkeypatch.undo()
+    assert rows(job.base()) == want and ("new", "z", 1) in rows(job.postings())
+    job.compact()
+    assert rows(job.base()) == sorted([*want, ("new", "z", 1, 1)])
+
+
+def test_keyword_trends_count_each_request_once(spark, scratch):
+    schema = ("request_id bigint, submitted_at timestamp, received_at timestamp, user_id bigint, mode string, "
+              "index_name string, args string")
+    # Made-up requests: a copy that comes months later, a late request, one without keywords, one of an unknown mode.
+    ask = lambda i, at, words, mode=" Combined": (i, at, at, None, mode, "idx", f"idx out 1 1 {words}".strip())
+    batches = [
+        [ask(1, day(1), "The the que"), ask(1, day(1), "The the que"), ask(2, day(2), "que", "per_term")],
+        [ask(3, day(1), "que"), ask(4, day(2), ""), ask(5, day(2), "que", "other"), ask(2, day(2), "que", "per_term")],
+        [ask(1, day(1), "The the que")],
+    ]
+    want = [(day(1).date(), "que", 2), (day(1).date(), "the", 1), (day(2).date(), "que", 1)]
+    job, landing = KeywordTrends(spark, os.path.join(scratch, "trends")), os.path.join(scratch, "trends-landing")
+    for k, batch in enumerate(batches):
+        _land(spark, batch, schema, os.path.join(landing, f"b{k}"))
+        job.run(os.path.join(landing, "*"), 1)
+    assert rows(job.results()) == want
+    # A batch that a stop cut short is run again under its number.
+    for k in (1, 2):
+        job.count(spark.createDataFrame(batches[k], schema), k)
+        assert rows(job.results()) == want

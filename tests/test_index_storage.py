@@ -1,6 +1,7 @@
 import gzip
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -109,3 +110,40 @@ def test_read_corpus_files(spark, scratch):
         ("x.txt", "two"), ("z.txt.gz", "five")]
     tf = {(r.term, r.doc): r.tf for r in build_postings(corpus, text="line").collect()}
     assert tf[("one", "x.txt")] == 2
+
+
+def test_keyword_search_skips_row_groups_of_the_stored_index(spark, scratch):
+    # Made-up postings: one term in a third of them, the others rare.
+    terms = "CASE WHEN id % 3 = 0 THEN 'mmm' ELSE concat(chr(97 + id % 26), chr(97 + id div 26 % 26), 'x') END AS term"
+    postings = spark.range(60_000).selectExpr(terms, "id AS doc", "1L AS tf")
+    target = os.path.join(scratch, "sorted")
+    # So few rows would otherwise share one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        save_postings(postings, target)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = []
+    for name in os.listdir(target):
+        if name.endswith(".parquet"):
+            footer = pq.read_metadata(os.path.join(target, name))
+            groups += [footer.row_group(k).column(0).statistics for k in range(footer.num_row_groups)]
+    holding = lambda term: sum(s.min <= term <= s.max for s in groups)
+    assert len(groups) >= 4 and holding("abx") <= 2 and holding("zyx") <= 2
+    assert load_postings(spark, target).where("term = 'abx'").count() == postings.where("term = 'abx'").count() > 0
+
+
+def test_number_of_text_files_follows_the_size_of_the_index(spark, scratch):
+    def files(n):
+        path = os.path.join(scratch, f"text-{n}")
+        export_index(spark.range(n).selectExpr("md5(CAST(id AS STRING)) AS term", "id AS doc", "1L AS tf"), path)
+        return sum(f.startswith("part-") for f in os.listdir(path))
+
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    try:
+        assert files(100) == 1 < files(60_000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
