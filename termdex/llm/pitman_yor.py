@@ -35,7 +35,7 @@ from termdex.llm.store import discard, kept, release_shuffles, stored
 from termdex.llm.words import code_words, slices
 
 # Tokens in one cell, on average.
-CELL_TOKENS = 4_000_000
+CELL_TOKENS = 2_000_000
 # Text in one block of documents, in bytes.
 BLOCK_BYTES = 8_000_000
 # Hash that stands for the end of a text; it sorts last.
