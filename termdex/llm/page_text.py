@@ -1,7 +1,7 @@
 """Main text of web pages, by differencing pages that lie next to each other on a host.
 
 Pages of one site come from one template.  Each page is compared with the
-page of its host whose URL path is nearest; what both have in the same order is
+page of its host whose URL path is nearest, copies of itself aside; what both have in the same order is
 the template's, and is deleted.
 
 Menus, adverts and footers change from page to page, so comparing their words
@@ -29,12 +29,14 @@ MARKUP = re.compile(
 FURNITURE = {"nav", "aside", "footer", "form", "dialog", "menu", "button", "head"}
 # A header inside an article holds its heading; elsewhere it is the site's.
 HEADER = "header"
-FURNITURE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal"""
-    r"""|newsletter|subscribe|share|social|related|recommend\w*|breadcrumbs?|pagination|pager|menu|navbar|navigation|nav|sidebar"""
-    r"""|side-bar|comments?|footer|complementary|contentinfo|disqus|replies)(?![a-z])""",
-    re.I,
+NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related"
+    r"|recommend\w*|breadcrumbs?|pagination|pager|menu|navbar|navigation|nav|sidebar|side-bar|comments?|footer|complementary"
+    r"|contentinfo|disqus|replies)"
 )
+FURNITURE_NAMES = re.compile(rf"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z]){NAMES}(?![a-z])""", re.I)
+# Inside an article only whole names count: a chapter may well be called "related-work".
+WHOLE_NAMES = re.compile(rf"""\b(?:class|id|role)\s*=\s*(?:"(?:[^">]*\s)?|'(?:[^'>]*\s)?)?{NAMES}(?=["'\s>/]|\Z)""", re.I)
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
@@ -44,6 +46,19 @@ INLINE = {
 }
 
 
+def _holds_main(source: str, name: str, start: int, mains: list[int]) -> bool:
+    """Whether the element ``name`` whose content starts at ``start`` holds all that the page declares as its main part."""
+    if not mains or mains[0] < start:
+        return False
+    depth = 1
+    for mark in MARKUP.finditer(source, start):
+        if (mark[3] or "").lower() == name:
+            depth += -1 if mark[2] else 1
+            if depth == 0:
+                return mark.start() > mains[-1]
+    return True
+
+
 def page_lines(source: str) -> list[tuple[str, str, bool]]:
     """Lines of a page: ``(what to compare, text, in a declared article)``.
 
@@ -54,6 +69,7 @@ def page_lines(source: str) -> list[tuple[str, str, bool]]:
     # Open elements that matter: (name, whether it is furniture).
     stack: list[tuple[str, bool]] = []
     furniture = articles = at = 0
+    mains = [m.start() for m in MARKUP.finditer(source) if not m[2] and (m[3] or "").lower() in MAIN]
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(words)).split()) if words else ""
@@ -83,8 +99,12 @@ def page_lines(source: str) -> list[tuple[str, str, bool]]:
             continue
         is_furniture = (
             name in FURNITURE or name == HEADER and not articles
-            or name not in MAIN and name not in ("body", "html") and FURNITURE_NAMES.search(mark[4]) is not None
+            or name not in MAIN and name not in ("body", "html")
+            and (WHOLE_NAMES if articles else FURNITURE_NAMES).search(mark[4]) is not None
         )
+        # A form or a styled frame around the whole page isn't furniture.
+        if is_furniture and not furniture and (name == "form" or name not in FURNITURE) and _holds_main(source, name, at, mains):
+            is_furniture = False
         if is_furniture:
             end_line()
             if not furniture:
@@ -149,12 +169,22 @@ def _nearness(path: str, other: str) -> int:
 
 
 def _rows(batches):
-    """Pages sorted by host and path, each compared with the nearer of its two neighbours."""
+    """Pages sorted by host and path, each compared with the nearer of the different pages before and after it."""
 
-    def pages():
+    def groups():
+        """Neighbouring pages with the same lines: (host, path, lines, [(page_id, url)])."""
+        group = None
         for batch in batches:
             for page_id, url, host, path, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                yield page_id, url, host, path, page_lines(source or "")
+                lines = page_lines(source or "")
+                if group and group[0] == host and group[2] == lines:
+                    group[3].append((page_id, url))
+                else:
+                    if group:
+                        yield group
+                    group = host, path, lines, [(page_id, url)]
+        if group:
+            yield group
         yield None
 
     def result(rows):
@@ -163,16 +193,17 @@ def _rows(batches):
 
     before = page = None
     done, size = [], 0
-    for after in pages():
+    for after in groups():
         if page:
-            near = [p for p in (before, after) if p and p[2] == page[2]]
-            neighbour = max(near, key=lambda p: _nearness(page[3], p[3]))[4] if near else []
-            text = main_text(page[4], neighbour)
-            done.append((page[0], page[1], text))
-            size += len(text)
-            if size > 4_000_000 or len(done) >= 5000:
-                yield result(done)
-                done, size = [], 0
+            near = [p for p in (before, after) if p and p[0] == page[0]]
+            neighbour = max(near, key=lambda p: _nearness(page[1], p[1]))[2] if near else []
+            text = main_text(page[2], neighbour)
+            for page_id, url in page[3]:
+                done.append((page_id, url, text))
+                size += len(text)
+                if size > 4_000_000 or len(done) >= 5000:
+                    yield result(done)
+                    done, size = [], 0
         before, page = page, after
     if done:
         yield result(done)

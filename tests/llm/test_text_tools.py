@@ -113,6 +113,26 @@ def test_pages(spark):
     assert extract_main_text(frame.limit(0)).collect() == []
 
 
+def test_copies_and_frames_keep_their_text(spark):
+    site = "<p>Welcome</p><p>{}</p><p>All rights reserved</p>"
+    pages = [
+        # Two copies of one page, then another of the same site.
+        (1, "http://a.org/x", site.format("One story")), (2, "http://a.org/x2", site.format("One story")), (3, "http://a.org/y", site.format("Two")),
+        (4, "http://b.org/1", site.format("alone")), (5, "http://b.org/2", site.format("alone")),
+        (6, "http://c.org/1", '<div class="site has-sidebar"><div class="menu">Home</div><article>Text<div>more</div></article></div>'),
+        (7, "http://d.org/1", '<form action="/"><input><nav>Home</nav><main>Text</main></form>'),
+        (8, "http://e.org/1", '<article><p>Text</p><section id="related-work">Earlier work</section><div class="box related">See also</div></article>'),
+        (9, "http://f.org/1", '<article>Text</article><div class="related"><article>Teaser</article></div>'),
+    ]
+    for tasks in (1, 3):
+        frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(tasks)
+        got = {r.page_id: r.text for r in extract_main_text(frame).collect()}
+        assert got == {
+            1: "One story", 2: "One story", 3: "Two", 4: "Welcome alone All rights reserved", 5: "Welcome alone All rights reserved",
+            6: "Text more", 7: "Text", 8: "Text Earlier work", 9: "Text",
+        }
+
+
 def test_longest_common_lines():
     rng = random.Random(9)
     for _ in range(200):
