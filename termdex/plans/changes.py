@@ -11,10 +11,11 @@ from termdex.operators.changes import (
     invalid_changes,
     live_documents,
 )
+from termdex.operators.history import index_history
 from termdex.operators.index import build_postings
 from termdex.operators.search import search
 from termdex.sources import tables
-from termdex.sources.storage import job_folder, publish, run_folder, save_table
+from termdex.sources.storage import job_folder, publish, run_folder, save_table, sorted_by
 
 # Example keywords of the search over live documents.
 EXAMPLE_QUERY = "The que thing"
@@ -66,3 +67,12 @@ def daily_index_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     index = StoredIndex(spark, job_folder(spark, "daily-sizes", tables_dir))
     return apply_by_day(index, _feed(spark, tables_dir))
+
+
+def index_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(term, doc, valid_from, valid_to, tf)``: the postings of the documents at all times, stored by term.
+
+    :func:`termdex.operators.history.postings_as_of` picks those of one moment for a search.
+    """
+    history = index_history(_feed(spark, tables_dir))
+    return publish(sorted_by(history, "term", "doc", "valid_from"), job_folder(spark, "index-history", tables_dir))

@@ -1,13 +1,16 @@
 """Phrases, required and excluded keywords, and wildcards against plain versions on small random texts."""
 
 import collections
+import datetime as dt
 import random
 import re
 
 from termdex.operators import phrases
 from termdex.operators.index import build_postings
 from termdex.operators.matching import search_boolean, search_wildcards, wildcard_terms
-from termdex.operators.phrases import index_positions, number_words, search_phrases
+from termdex.operators.history import index_history, postings_as_of
+from termdex.operators.phrases import index_positions, number_words, search_passages, search_phrases
+from termdex.operators.related import related_terms
 
 from conftest import rows
 
@@ -89,3 +92,68 @@ def test_wildcard_scores(spark):
     postings = spark.createDataFrame([("which", 1, 2), ("what", 1, 1), ("rich", 2, 4)], "term string, doc bigint, tf bigint")
     patterns = spark.createDataFrame([("wh*",), ("*ich",), ("*ich",), ("rich",)], "pattern string")
     assert rows(search_wildcards(postings, patterns)) == [("*ich", 1, 1, 2), ("*ich", 2, 1, 4), ("rich", 2, 1, 4), ("wh*", 1, 2, 3)]
+
+
+def test_passages_equal_trying_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", 5)
+    rng = random.Random(4)
+    lines, words = [], collections.defaultdict(list)
+    for f in range(10):
+        for k in range(rng.randrange(14)):
+            line = [rng.choice("aaabbcdef") for _ in range(rng.randrange(5))]
+            lines.append((f"/{f}", k * 10, f"d{f % 4}", " ".join(line)))
+            words[f] += [(w, k * 10) for w in line]
+    lists = {i: set(rng.sample("abcdefg", rng.randrange(1, 5))) for i in range(25)}
+    want = []
+    for i, terms in lists.items():
+        for f, text in words.items():
+            spans = [(b - a, a, b) for a in range(len(text)) for b in range(a, len(text)) if terms <= {w for w, _ in text[a : b + 1]}]
+            if spans:
+                _, a, b = min(spans)
+                want.append((i, f"/{f}", f"d{f % 4}", text[a][1], a + 1, b + 1))
+    keywords = spark.createDataFrame([(i, t) for i, terms in lists.items() for t in terms], "list_id bigint, term string")
+    frame = spark.createDataFrame(lines, LINES).repartition(3)
+    assert rows(search_passages(frame, keywords)) == sorted(want)
+    assert rows(search_passages(frame, keywords.limit(0))) == []
+
+
+def test_related_terms_against_exact_overlaps(spark):
+    rng = random.Random(5)
+    # Made-up postings: groups of terms that mostly share their documents.
+    held = {}
+    for g in range(60):
+        docs = rng.sample(range(400), rng.randrange(4, 40))
+        for k in range(4):
+            held[f"t{g}x{k}"] = {d for d in docs if rng.random() < 0.85} | set(rng.sample(range(400), 2))
+    postings = spark.createDataFrame([(t, d, rng.randrange(1, 9)) for t, docs in held.items() for d in docs], "term string, doc bigint, tf bigint")
+    want = {}
+    for a, b in ((a, b) for a in held for b in held if a < b and min(len(held[a]), len(held[b])) >= 5):
+        both = len(held[a] & held[b])
+        if both / len(held[a] | held[b]) >= 0.5:
+            want[a, b] = both, both / len(held[a] | held[b])
+    got = {(r.term, r.related): (r.docs, r.overlap) for r in related_terms(postings).collect()}
+    assert len(want) > 200 and got.items() <= want.items()
+    assert len(got) >= 0.9 * len(want)
+
+
+def test_history_equals_the_index_at_every_moment(spark):
+    rng = random.Random(6)
+    moment = lambda k: dt.datetime(2026, 3, 1) + dt.timedelta(hours=k)
+    # Made-up changes, out of order and with ties.
+    feed = [(i, rng.randrange(5), rng.randrange(1, 6), rng.choice(["upsert", "upsert", "upsert", "delete", "bad"]), moment(rng.randrange(12)),
+             rng.choice([None, "", "a", "a b", "a a b", "b c", "a a"])) for i in range(80)]
+    schema = "change_id bigint, doc_id bigint, version bigint, op string, changed_at timestamp, body string"
+    history = index_history(spark.createDataFrame([*feed, *feed[:20]], schema))
+    stored = history.collect()
+    for k in range(-1, 13):
+        want = []
+        for doc in range(5):
+            seen = [(r[2], r[4], r[0], r[3], r[5]) for r in feed if r[1] == doc and r[4] <= moment(k)
+                    and (r[3] == "delete" or r[3] == "upsert" and r[5] is not None)]
+            if seen and max(seen)[3] == "upsert":
+                want += [(t, doc, n) for t, n in collections.Counter(max(seen)[4].split()).items()]
+        assert sorted((r.term, r.doc, r.tf) for r in stored if r.valid_from <= moment(k) and (r.valid_to is None or r.valid_to > moment(k))) == sorted(want)
+        if k % 5 == 0:
+            assert rows(postings_as_of(history, moment(k))) == sorted(want)
+    ends = {(r.term, r.doc, r.valid_to, r.tf) for r in stored}
+    assert not any((r.term, r.doc, r.valid_from, r.tf) in ends for r in stored)
