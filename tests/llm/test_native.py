@@ -131,3 +131,53 @@ copies or substantial portions of the Software.
     frame = spark.createDataFrame(list(notices.items()), "doc_id string, text string")
     got = sorted((r.doc_id, r.license, r.n_found) for r in scan_licenses(frame).collect())
     assert got == sorted((name, name, 1) for name in notices)
+
+
+def test_names_and_comment_marks_inside_licenses(spark):
+    # Owners are made up for the test.
+    lines = [
+        "Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions are",
+        "met:", "", "1. Redistributions of source code must retain the above copyright", "notice, this list of conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above", "copyright notice, this list of conditions and the following disclaimer",
+        "in the documentation and/or other materials provided with the", "distribution.",
+    ]
+    rest = ["contributors may be used to endorse or promote products derived from", "this software without specific prior written permission."]
+    advert = ["3. All advertising materials mentioning features or use of this software", "must display the following acknowledgement:",
+              "This product includes software developed by Example Inc."]
+    grant = """2. Grant of Copyright License. Subject to the terms and conditions of
+      this License, each Contributor hereby grants to You a perpetual,
+      worldwide, non-exclusive, no-charge, royalty-free, irrevocable
+      copyright license to reproduce, prepare Derivative Works of,
+      publicly display, publicly perform, sublicense, and distribute the
+      Work and such Derivative Works in Source or Object form.
+"""
+    texts = {
+        "BSD-3-Clause": [*lines, "3. Neither the name of Example Inc. nor the names of its", *rest],
+        "BSD-3-Clause, in a comment": [" * " + x for x in [*lines, "Neither the name of the", "Example Co. Ltd. (Utopia)", "nor the names of any", *rest]],
+        "BSD-3-Clause, one author": [*lines, "3. The name of A. N. Author may not be used to endorse or promote products",
+                                     "derived from this software without specific prior written permission."],
+        "BSD-4-Clause": [*lines, *advert, "4. Neither the name of Example Inc. nor the names of its", *rest],
+        "BSD-2-Clause": [*lines, "", "Neither the name of this town nor its age is known."],
+        "Apache-2.0": [grant],
+    }
+    frame = spark.createDataFrame([(k, "\n".join(t)) for k, t in texts.items()], "doc_id string, text string")
+    got = sorted((r.doc_id, r.license, r.n_found) for r in scan_licenses(frame).collect())
+    assert got == sorted((k, k.split(",")[0], 1) for k in texts)
+
+
+def test_rule_sequences_against_plain_search(spark):
+    rng = random.Random(8)
+    rules = [("a", ["One two.", "Three four."]), ("b", ["Five six."]), ("c", ["Three four.", "Five six.", "Five six."])]
+    pool = ["One two.", "Three four.", "Five six.", "Something else."]
+    texts = [[rng.choice(pool) for _ in range(rng.randrange(12))] for _ in range(80)] + [pool * 5000]
+    want = []
+    for i, text in enumerate(texts):
+        known = [s for s in text if s != pool[3]]
+        for name, rule in rules:
+            n = k = 0
+            while k <= len(known) - len(rule):
+                hit = known[k : k + len(rule)] == rule
+                n, k = n + hit, k + (len(rule) if hit else 1)
+            want += [(i, name, n)] if n else []
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license, r.n_found) for r in scan_licenses(frame, rules=rules).collect()) == want
