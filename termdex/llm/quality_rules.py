@@ -35,8 +35,6 @@ RULES = {
 
 # First guess of how often a rule votes bad, abstains or votes good on a good and on a bad text.
 FIRST_GUESS = {"good": (0.02, 0.18, 0.8), "bad": (0.4, 0.2, 0.4)}
-# However the votes fall, a bad vote makes a text at least this many times less likely to be good.
-LEAST_WEIGHT = 4.0
 ROUNDS = 50
 
 
@@ -104,7 +102,9 @@ def estimate_weights(patterns: list[tuple[list[int], int]]) -> tuple[float, list
     Expectation-maximisation estimates how each rule votes on good and on bad
     texts.  ``patterns`` holds each distinct row of votes with its number of
     texts: at most three to the power of the number of rules, however large
-    the corpus.  Weights are listed for the votes bad, abstain and good.
+    the corpus.  Weights are listed for the votes bad, abstain and good.  A
+    rule that turns out to vote at random weighs nothing, and none counts
+    against its own vote.
     """
     guess = [math.log(g / b) for g, b in zip(FIRST_GUESS["good"], FIRST_GUESS["bad"], strict=True)]
     share, weights = 0.0, [guess] * len(RULES)
@@ -121,7 +121,7 @@ def estimate_weights(patterns: list[tuple[list[int], int]]) -> tuple[float, list
         share = math.log(good / bad)
         weights = [[math.log(g / (good + 2)) - math.log(b / (bad + 2)) for g, b in rule] for rule in seen]
         for w in weights:
-            w[0], w[2] = min(w[0], -math.log(LEAST_WEIGHT)), max(w[2], 0.0)
+            w[0], w[2] = min(w[0], 0.0), max(w[2], 0.0)
     return share, weights
 
 
@@ -133,19 +133,21 @@ def posterior(share: float, weights: list[list[float]]) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def rate_quality(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
+def rate_quality(
+    docs: DataFrame, text: str = "text", carry: list[str] | None = None, least_words: int = 50
+) -> DataFrame:
     """Measures, ``quality`` (posterior), ``base_failed`` and ``kept`` of each row of ``docs``.
 
     The columns in ``carry`` (all, if not given) come along in the struct
     ``document``, so none can clash with a measure.  A text fails outright with
-    fewer than 50 words or with over half of them in repeated windows; so do
-    null and empty texts.  Others are kept if they are more likely good than
+    fewer than ``least_words`` words or with over half of them in repeated
+    windows; with one or more ``least_words``, so do null and empty texts.  Others are kept if they are more likely good than
     not.  Repeated rows are rated alike, and an empty table gives no rows.
     """
     measures = text_measures(docs, text)
     if carry is not None:
         measures = measures.withColumn("document", F.struct(*[F.col("document")[c].alias(c) for c in carry]))
-    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    failed = F.expr(f"n_words < {least_words} OR 100 * n_repeat_words > 50 * n_words")
     votes = stored(add_votes(measures).withColumn("base_failed", failed), "quality-votes")
     patterns = [(list(r.votes), r["count"]) for r in votes.where("NOT base_failed").groupBy("votes").count().collect()]
     return (
@@ -154,6 +156,10 @@ def rate_quality(docs: DataFrame, text: str = "text", carry: list[str] | None =
     )
 
 
-def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``rate_quality`` keeps, with their columns."""
-    return rate_quality(docs, text).where("kept").select("document.*")
+def keep_good_documents(docs: DataFrame, text: str = "text", least_words: int = 1) -> DataFrame:
+    """The rows of ``docs`` that ``rate_quality`` keeps, with their columns.
+
+    Being short doesn't make a text bad, so unless ``least_words`` says
+    otherwise, the votes decide on every text with a word.
+    """
+    return rate_quality(docs, text, least_words=least_words).where("kept").select("document.*")

@@ -39,9 +39,13 @@ def test_measures_and_decisions(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measures(text), repr(text)[:60]
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
         assert r.kept == (i < len(good))
-    kept = keep_good_documents(frame)
+    kept = keep_good_documents(frame, least_words=50)
     assert kept.columns == frame.columns
     assert kept.count() == len(good) + 2
+    # Short texts stay if their votes are good; texts without words, repetition and symbols don't make up for it.
+    short = {r.text for r in keep_good_documents(frame).where(f"doc_id >= {len(good)}").collect()}
+    assert "x\ny\nx\n \nx" in short
+    assert not short & {None, "", " \n", "a a a a a", "a b " * 3000, *bad}
     assert keep_good_documents(frame.limit(0)).count() == 0
 
 
