@@ -1,31 +1,13 @@
-"""Parity mode: the text outputs of the legacy line-oriented engine, defects included.
+"""Compare stored index builds with a new index of their files.
 
-Migrating a corpus means diffing new outputs against old runs.  The new
-engine fixes the legacy parser (names keep no stray leading space, a name may
-hold ``=`` or ``,``, totals are never split), so its lines differ wherever
-the legacy engine went wrong.  This module reproduces what the legacy programs
-printed, so that a diff against old runs is empty where nothing changed:
-
-* the index build: the line indexer with its empty term, one line per term;
-* the searches: index lines split at runs of TAB and braces, entries split
-  at every ``=`` or ``,`` without trimming, so every name after the first
-  keeps the space that follows the comma, and a keyword given n times counts
-  n times (combined) or repeats its line (per-term, doc-list).  Keywords are
-  split at single spaces, empty pieces kept (they match the empty term).
-
-Entries whose order the legacy engine left to hash-map iteration (equal counts,
-and the whole index line) are written in name order instead; a diff should
-compare those lines as sets of entries.  A line whose counts do not parse
-as integers made the legacy job fail; such lines are reported with output
-``unreadable``.
-
-:func:`build_parity` compares every stored build with the index of its files,
-entry by entry, so their order doesn't count.
+Before old builds are replaced, every one is compared, entry by entry, with an
+index of the files it was made from.  The files are indexed line by line as
+the legacy programs did, with an empty term for blank or space-led lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termdex.functions.layout import braces_line, entry_text
@@ -33,14 +15,7 @@ from termdex.operators.index import term_frequencies
 from termdex.operators.tokenize import tokenize_keep_empty
 from termdex.plans.common import spread
 from termdex.plans.files import file_corpus
-from termdex.plans.text_indexes import (
-    COMBINED_QUERY,
-    DOC_LIST_QUERY,
-    LATEST_BUILD,
-    PER_TERM_QUERY,
-    parsed_lines,
-    quarantine,
-)
+from termdex.plans.text_indexes import parsed_lines, quarantine
 from termdex.sources import tables
 from termdex.sources.storage import load_postings, run_folder, save_table
 from termdex.sources.text_index import index_postings
@@ -50,114 +25,6 @@ BUILD_NAME = r"(?s)^idx-(.*)-v[0-9]+\z"
 CORPORA = "/data/corpus/"
 
 
-def java_split_keywords(keywords: str) -> list[str]:
-    """Keywords as the legacy programs split them: at single spaces, trailing empty pieces dropped."""
-    pieces = keywords.split(" ")
-    while pieces and pieces[-1] == "":
-        pieces.pop()
-    return pieces
-
-
-def legacy_pairs(line: Column) -> Column:
-    """``array<struct<name, count>>`` as the legacy parser read an index line.
-
-    ``count`` is null where the legacy parser would have failed on a non-integer.
-    """
-    tokens = F.split(line, "[\t{}]+")
-    body = F.coalesce(F.try_element_at(tokens, F.lit(2)), F.lit(""))
-    # Java's split drops trailing empty pieces; trimming trailing separators does the same.
-    pieces = F.split(F.regexp_replace(body, "[=,]+$", ""), "[=,]")
-    n = F.floor(F.size(pieces) / 2).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.struct(
-            F.element_at(pieces, 2 * i + 1).alias("name"),
-            F.element_at(pieces, 2 * i + 2).try_cast("int").alias("count"),
-        ),
-    )
-    return F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<name:string,count:int>>"))
-
-
-def _legacy_read(index_lines: DataFrame) -> DataFrame:
-    parsed = index_lines.select(
-        F.element_at(F.split("line", "[\t{}]+"), 1).alias("word"),
-        legacy_pairs(F.col("line")).alias("pairs"),
-        "line",
-    )
-    return parsed.withColumn("readable", F.forall("pairs", lambda p: p["count"].isNotNull()))
-
-
-def _map_text(entries: Column) -> Column:
-    """``{k=v, k=v}`` from ``array<struct<k: sort key, name, count>>`` already in order."""
-    return F.concat(
-        F.lit("{"),
-        F.array_join(F.transform(entries, lambda e: entry_text(e["name"], e["count"])), ", "),
-        F.lit("}"),
-    )
-
-
-def _occurrences(spark: SparkSession, keywords: list[str]) -> DataFrame:
-    return spark.createDataFrame([(i, k) for i, k in enumerate(keywords)], "occurrence int, word string")
-
-
-def legacy_combined(index_lines: DataFrame, keywords: str) -> DataFrame:
-    """The legacy combined search's output line, names with their stray spaces, totals per raw name."""
-    spark = index_lines.sparkSession
-    words = [k.lower() for k in java_split_keywords(keywords)]
-    label = " ".join(words)
-    read = _legacy_read(index_lines).where("readable")
-    hits = read.join(F.broadcast(_occurrences(spark, words)), "word")
-    totals = hits.select(F.inline("pairs")).groupBy("name").agg(F.sum("count").alias("count"))
-    ordered = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("k"), "name", "count")))
-    line = totals.agg(ordered.alias("e")).where(F.size("e") > 0)
-    return line.select(
-        F.lit("combined").alias("output"), F.lit(label).alias("key"),
-        F.concat(F.lit(label), F.lit("\t"), _map_text(F.col("e"))).alias("line"),
-    )
-
-
-def legacy_per_term(index_lines: DataFrame, keywords: str) -> DataFrame:
-    """The legacy per-term search's lines: a repeated name in a line keeps its last count."""
-    spark = index_lines.sparkSession
-    words = [k.lower() for k in java_split_keywords(keywords)]
-    read = _legacy_read(index_lines).where("readable")
-    wanted = read.join(F.broadcast(_occurrences(spark, words).select("word").distinct()), "word")
-    pairs = wanted.select("word", F.posexplode("pairs").alias("pos", "p"))
-    last = pairs.groupBy("word", F.col("p.name").alias("name")).agg(
-        F.max_by(F.col("p.count"), F.col("pos")).alias("count")
-    )
-    ordered = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("k"), "name", "count")))
-    lines = last.groupBy("word").agg(ordered.alias("e"))
-    out = lines.join(F.broadcast(_occurrences(spark, words)), "word")
-    return out.select(
-        F.lit("per_term").alias("output"), F.col("word").alias("key"),
-        F.concat(F.col("word"), F.lit("\t"), _map_text(F.col("e"))).alias("line"),
-    )
-
-
-def legacy_doc_lists(index_lines: DataFrame, keywords: str) -> DataFrame:
-    """The legacy document-list search's lines, case-sensitive, each name followed by ``,  ``."""
-    spark = index_lines.sparkSession
-    words = java_split_keywords(keywords)
-    read = _legacy_read(index_lines).where("readable")
-    wanted = read.join(F.broadcast(_occurrences(spark, words).select("word").distinct()), "word")
-    pairs = wanted.select("word", F.inline("pairs"))
-    ordered = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("k"), "name")))
-    lists = pairs.groupBy("word").agg(ordered.alias("e"))
-    out = lists.join(F.broadcast(_occurrences(spark, words)), "word")
-    names = F.array_join(F.transform("e", lambda x: F.concat(x["name"], F.lit(",  "))), "")
-    return out.select(
-        F.lit("doc_list").alias("output"), F.col("word").alias("key"),
-        F.concat(F.col("word"), F.lit("\t -> "), names).alias("line"),
-    )
-
-
-def legacy_index_lines(lines: DataFrame) -> DataFrame:
-    """The legacy index build's lines over a line corpus ``(doc, line)``, empty term included."""
-    postings = term_frequencies(tokenize_keep_empty(lines, doc="doc", line="line"))
-    return _lines_of(postings).select(F.lit("index").alias("output"), F.col("term").alias("key"), "line")
-
-
 def _lines_of(postings: DataFrame, *keys: str) -> DataFrame:
     """``(*keys, term, line)``: an index line for each term, entries in name order."""
     entry = F.struct(F.col("doc"), entry_text(F.col("doc"), F.col("tf")).alias("e"))
@@ -165,25 +32,6 @@ def _lines_of(postings: DataFrame, *keys: str) -> DataFrame:
     return per_term.select(*keys, "term", braces_line(F.col("term"), F.transform("l", lambda x: x["e"])).alias("line"))
 
 
-def unreadable_lines(index_lines: DataFrame) -> DataFrame:
-    """Index lines the legacy searches could not read (a count that is not an integer)."""
-    read = _legacy_read(index_lines).where(~F.col("readable"))
-    return read.select(F.lit("unreadable").alias("output"), F.col("word").alias("key"), "line")
-
-
-def legacy_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(output, key, line)``: every old-engine output for the file corpus and the latest build."""
-    corpus = file_corpus(spark, tables_dir)
-    build = spread(tables.index_lines(spark, tables_dir)).where(F.col("index_name") == LATEST_BUILD)
-    return (
-        legacy_index_lines(corpus)
-        .unionByName(legacy_combined(build, COMBINED_QUERY))
-        .unionByName(legacy_per_term(build, PER_TERM_QUERY))
-        .unionByName(legacy_doc_lists(build, DOC_LIST_QUERY))
-        .unionByName(unreadable_lines(build))
-    )
-
-
 def _corpus_postings(lines: DataFrame, corpora: DataFrame) -> DataFrame:
     """``(corpus, term, doc, tf)`` of the files in the folder of each of ``corpora``, empty term included."""
     folders = F.split(F.substring("path", len(CORPORA) + 1, 2**31 - 1), "/")
