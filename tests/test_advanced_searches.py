@@ -11,6 +11,7 @@ from termdex.operators.matching import search_boolean, search_wildcards, wildcar
 from termdex.operators.history import index_history, postings_as_of
 from termdex.operators.phrases import index_positions, number_words, search_passages, search_phrases
 from termdex.operators.related import related_terms
+from termdex.sources.storage import store
 
 from conftest import rows
 
@@ -94,6 +95,20 @@ def test_wildcard_scores(spark):
     assert rows(search_wildcards(postings, patterns)) == [("*ich", 1, 1, 2), ("*ich", 2, 1, 4), ("rich", 2, 1, 4), ("wh*", 1, 2, 3)]
 
 
+def test_places_of_a_keyword_are_kept_once_for_all_lists(spark, monkeypatch):
+    kept = {}
+
+    def watched(df, job):
+        kept[job] = store(df, job)
+        return kept[job]
+
+    monkeypatch.setattr(phrases, "store", watched)
+    lines = spark.createDataFrame([("/x", 0, "x", "the cat and the dog")], LINES)
+    lists = spark.createDataFrame([(k, term) for k in range(5) for term in ("the", "dog")], "list_id bigint, term string")
+    assert rows(search_passages(lines, lists)) == [(k, "/x", "x", 0, 4, 5) for k in range(5)]
+    assert [len(r.places) for r in kept["passage-places"].collect()] == [3]
+
+
 def test_passages_equal_trying_all_windows(spark, monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK_WORDS", 5)
     rng = random.Random(4)
