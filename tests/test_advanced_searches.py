@@ -54,6 +54,13 @@ def test_phrases_equal_a_plain_search(spark, monkeypatch):
     assert _phrases(spark, lines, asked) == sorted((*key, n) for key, n in want.items() if n)
 
 
+def test_word_positions_are_shuffled_once(spark):
+    index = index_positions(spark.createDataFrame([("/x", 0, "x", "a b"), ("/x", 4, "x", "c")], LINES))
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert {(r.term, r.next) for r in index.collect()} == {("a", "b"), ("b", "c"), ("c", None)}
+    assert plan.count("rangepartitioning(term") == 1 and "hashpartitioning(term" not in plan
+
+
 def test_words_of_one_large_file_are_numbered_by_many_tasks(spark):
     lines = spark.range(20_000).selectExpr("'/big' AS path", "id AS line_offset", "'big' AS doc", "repeat('w ', CAST(id % 3 AS INT)) AS line")
     numbered = number_words(lines)
