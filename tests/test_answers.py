@@ -2,10 +2,13 @@
 
 import datetime as dt
 import os
+import re
+import sys
 
 from termdex.__main__ import main
 from termdex.operators.batch import answer_changes, batch_per_term, keyword_corrections
 from termdex.operators.search import results_pages
+from termdex.sources.storage import store
 
 from conftest import rows
 from test_cli import _lines
@@ -47,6 +50,22 @@ def test_keyword_corrections_differ_by_one_character(spark):
     }
 
 
+def test_results_pages_add_up_a_lines_hits_without_a_shuffle(spark, monkeypatch):
+    plans = {}
+
+    def watched(df, job):
+        stored = store(df, job)
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return stored
+
+    monkeypatch.setattr(sys.modules[results_pages.__module__], "store", watched)
+    lines = spark.createDataFrame([("/x", 0, "x", "a b a"), ("/x", 6, "x", "b")], "path string, line_offset bigint, doc string, line string")
+    bags = spark.createDataFrame([(1, "a", 1), (1, "b", 1)], "list_id bigint, term string, weight bigint")
+    assert rows(results_pages(lines, bags)) == [(1, 1, "x", 4, "/x", 0, "a b a", 3)]
+    assert "hashpartitioning(list_id" in plans["page-hits"]
+    assert not re.search(r"hashpartitioning\(list_id[^)]*line_offset", plans["page-hits"])
+
+
 def test_results_pages_show_the_best_line(spark):
     lines = spark.createDataFrame(
         [("/a/x", 0, "x", "one two"), ("/a/x", 8, "x", "Two, two"), ("/b/x", 0, "x", "two two one"), ("/a/y", 0, "y", "one"), ("/a/z", 0, "z", "no")],
