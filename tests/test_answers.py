@@ -6,7 +6,8 @@ import re
 import sys
 
 from termdex.__main__ import main
-from termdex.operators.batch import answer_changes, batch_per_term, keyword_corrections
+from termdex.operators import first_pages
+from termdex.operators.batch import answer_changes, batch_best, batch_per_term, keyword_corrections, request_bags
 from termdex.operators.search import results_pages
 from termdex.sources.storage import store
 
@@ -33,6 +34,24 @@ def test_answer_changes_compare_with_the_newest_build(spark):
     ]
 
 
+def test_first_pages_pass_on_only_the_best_of_each_block(spark, monkeypatch):
+    monkeypatch.setattr(first_pages, "BLOCK_DOCUMENTS", 50)
+    postings = [("a", "x", f"d{i:03}", 1 + i % 7) for i in range(200)] + [("a", "y", f"d{i:03}", 20) for i in range(5)]
+    postings += [("a", "y", "d000", 1), ("a", "z", "d001", 0), ("b", "x", "d500", 9)]
+    postings = spark.createDataFrame(postings, POSTINGS)
+    requests = spark.createDataFrame(
+        [(i, "combined", "a", words) for i, words in enumerate([["X"], ["x", "y", "x"], ["z"], ["none", "y"]])] + [(9, "combined", "c", ["x"])],
+        REQUESTS,
+    )
+    best = [(r.request_id, r.position, r.doc, r.score) for r in batch_best(postings, requests, 3).orderBy("request_id", "position").collect()]
+    assert best == [
+        (0, 1, "d006", 7), (0, 2, "d013", 7), (0, 3, "d020", 7), (1, 1, "d004", 30), (1, 2, "d003", 28), (1, 3, "d002", 26),
+        (3, 1, "d000", 21), (3, 2, "d001", 20), (3, 3, "d002", 20),
+    ]
+    # 200 documents make about five blocks, each with up to three documents for each search.
+    assert first_pages.best_in_each_block(postings, request_bags(requests.where("request_id = 0")), 3).count() <= 3 * 6
+
+
 def test_keyword_corrections_differ_by_one_character(spark):
     postings = spark.createDataFrame(
         [("a", "thing", "d1", 1), ("a", "thins", "d1", 1), ("a", "thins", "d2", 1), ("a", "ab", "d1", 1), ("b", "river", "d1", 1)],
