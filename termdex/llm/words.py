@@ -94,13 +94,16 @@ def slices(batch: pa.RecordBatch, text: str, size: int = 4_000_000):
     """``batch`` cut into runs of rows holding about ``size`` bytes of text each.
 
     Keeps the working memory of a task bounded however long the texts are; a
-    single text longer than ``size`` is a run of its own, never cut.
+    single text longer than ``size`` is a run of its own, never cut.  Memory that
+    Arrow keeps for later is given back after each run, as a Python worker
+    outlives its task and would hold it while others work.
     """
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths, dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def gather(parts: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Buffer]:

@@ -5,10 +5,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from termdex.llm.benchmark_overlap import drop_overlapping, find_overlaps, tile
 from termdex.llm.page_text import common_lines, extract_main_text
 from termdex.llm.piece_counts import WORD_START, TrieCounter, count_tokens, read_pieces
+from termdex.llm.words import slices
 
 
 def brute_tiles(text, passage, least):
@@ -141,3 +143,17 @@ def test_longest_common_lines():
         for i, j in itertools.product(range(len(a)), range(len(b))):
             table[i + 1][j + 1] = table[i][j] + 1 if a[i] == b[j] else max(table[i][j + 1], table[i + 1][j])
         assert len(common_lines(a, b)) == table[-1][-1]
+
+
+def test_memory_is_given_back_after_each_slice(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    batch = pa.record_batch({"text": ["abcd", None, "efgh", "ijkl"]})
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    parts = [part.num_rows for part in slices(batch, "text", size=5)]
+    assert sum(parts) == 4
+    assert len(released) == len(parts) > 1
