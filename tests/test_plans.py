@@ -1,10 +1,13 @@
 """Properties of the physical plans and of partitioning."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from termdex.operators.index import build_postings, rank_postings
-from termdex.plans import documents, files, keywords, requests, text_indexes
+from termdex.operators.index import build_postings, rank_postings, shard_index
+from termdex.plans import documents, files, keywords, legacy, requests, text_indexes
+from termdex.sources.files import listed_lines
 
 from conftest import rows
 
@@ -59,3 +62,8 @@ def test_first_page_is_cut_before_the_shuffle(spark, data_dir):
 def test_top_lists_take_ordered_rows(spark, data_dir):
     plan = _plan(documents.top_documents(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_matches_of_benchmark_items_are_not_moved_between_tasks(spark, data_dir):
+    plan = _plan(keywords.benchmark_item_scores(spark, f"{data_dir}/sf0.001"))
+    assert not re.search(r"hashpartitioning\(item_id#\d+L?, doc#", plan)
