@@ -67,3 +67,11 @@ def test_top_lists_take_ordered_rows(spark, data_dir):
 def test_matches_of_benchmark_items_are_not_moved_between_tasks(spark, data_dir):
     plan = _plan(keywords.benchmark_item_scores(spark, f"{data_dir}/sf0.001"))
     assert not re.search(r"hashpartitioning\(item_id#\d+L?, doc#", plan)
+
+
+def test_lines_of_a_small_file_go_to_one_task(spark):
+    # Made-up files of 50 lines, each delivered twice.
+    lines = spark.range(1000).selectExpr("concat('/a/', id % 20) AS path", "id AS line_offset", "concat('line ', id) AS line")
+    once = listed_lines(lines.unionByName(lines)).withColumn("task", F.spark_partition_id())
+    found = once.groupBy("path").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks")).collect()
+    assert {(r.n, r.tasks) for r in found} == {(50, 1)} and len(found) == 20
