@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from termdex.functions.layout import braces_line, entry_text
 from termdex.operators.index import term_frequencies
 from termdex.operators.tokenize import tokenize_keep_empty
-from termdex.plans.common import spread
 from termdex.plans.files import file_corpus
 from termdex.plans.text_indexes import parsed_lines, quarantine
 from termdex.sources import tables
 from termdex.sources.storage import load_postings, run_folder, save_table
-from termdex.sources.text_index import index_postings
+from termdex.sources.text_index import index_entries
 
 # A build's name, around the name of its corpus, and the folder that holds the corpora.
 BUILD_NAME = r"(?s)^idx-(.*)-v[0-9]+\z"
@@ -27,9 +26,9 @@ CORPORA = "/data/corpus/"
 
 def _lines_of(postings: DataFrame, *keys: str) -> DataFrame:
     """``(*keys, term, line)``: an index line for each term, entries in name order."""
-    entry = F.struct(F.col("doc"), entry_text(F.col("doc"), F.col("tf")).alias("e"))
-    per_term = postings.groupBy(*keys, "term").agg(F.sort_array(F.collect_list(entry)).alias("l"))
-    return per_term.select(*keys, "term", braces_line(F.col("term"), F.transform("l", lambda x: x["e"])).alias("line"))
+    per_term = postings.groupBy(*keys, "term").agg(F.sort_array(F.collect_list(F.struct("doc", "tf"))).alias("l"))
+    entries = F.transform("l", lambda x: entry_text(x["doc"], x["tf"]))
+    return per_term.select(*keys, "term", braces_line(F.col("term"), entries).alias("line"))
 
 
 def _corpus_postings(lines: DataFrame, corpora: DataFrame) -> DataFrame:
@@ -59,15 +58,15 @@ def build_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     builds = tables.index_lines(spark, tables_dir).select("index_name").distinct().where(F.col("index_name").rlike(BUILD_NAME))
     builds = builds.withColumn("corpus", F.regexp_extract("index_name", BUILD_NAME, 1))
 
-    lines = spread(file_corpus(spark, tables_dir))
-    save_table(_corpus_postings(lines, builds.select("corpus").distinct()), f"{root}/postings")
+    save_table(_corpus_postings(file_corpus(spark, tables_dir), builds.select("corpus").distinct()), f"{root}/postings")
     new = load_postings(spark, f"{root}/postings")
     _lines_of(new, "corpus").select("corpus", "line").write.partitionBy("corpus").text(f"{root}/index")
 
     none = F.lit(None).cast("bigint")
-    old = index_postings(parsed, ["index_name"]).withColumnRenamed("tf", "old").withColumn("new", none)
+    # Entries are added up and compared in one go, so that they move between tasks once.
+    old = index_entries(parsed, ["index_name"]).withColumnRenamed("tf", "old").withColumn("new", none)
     now = new.join(F.broadcast(builds), "corpus").select("index_name", "term", "doc", none.alias("old"), F.col("tf").alias("new"))
-    pairs = old.unionByName(now).groupBy("index_name", "term", "doc").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    pairs = old.unionByName(now).groupBy("index_name", "term", "doc").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     return pairs.groupBy("index_name", "term").agg(
         F.count_if(F.expr("old = new")).alias("same"), F.count_if(F.expr("old != new")).alias("changed"),
         F.count_if(F.expr("new IS NULL")).alias("missing"), F.count_if(F.expr("old IS NULL")).alias("added"),

@@ -75,3 +75,8 @@ def test_lines_of_a_small_file_go_to_one_task(spark):
     once = listed_lines(lines.unionByName(lines)).withColumn("task", F.spark_partition_id())
     found = once.groupBy("path").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks")).collect()
     assert {(r.n, r.tasks) for r in found} == {(50, 1)} and len(found) == 20
+
+
+def test_entries_of_builds_are_moved_once_to_be_compared(spark, data_dir):
+    plan = _plan(legacy.build_parity(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[-1]
+    assert len(re.findall(r"hashpartitioning\(index_name#\d+, term#\d+, doc#\d+", plan)) == 1
