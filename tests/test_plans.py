@@ -80,3 +80,14 @@ def test_lines_of_a_small_file_go_to_one_task(spark):
 def test_entries_of_builds_are_moved_once_to_be_compared(spark, data_dir):
     plan = _plan(legacy.build_parity(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[-1]
     assert len(re.findall(r"hashpartitioning\(index_name#\d+, term#\d+, doc#\d+", plan)) == 1
+
+
+def test_shards_are_sorted_as_lists_and_keep_every_posting(spark):
+    postings = spark.createDataFrame(
+        [("b", 2, 1), ("a", None, 1), ("b", 1, 1), ("a", 3, 1), ("a", 3, 1), ("a", 9, 4), ("a", None, 1)], "term string, doc bigint, tf bigint"
+    )
+    shard = shard_index(postings, 1)
+    assert re.search(r"Generate explode\(docs#", _plan(shard))
+    assert [tuple(r) for r in shard.collect()] == [
+        ("a", 9, 4), ("a", None, 1), ("a", None, 1), ("a", 3, 1), ("a", 3, 1), ("b", 1, 1), ("b", 2, 1)
+    ]
